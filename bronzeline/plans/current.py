@@ -84,10 +84,14 @@ def current_locations(raw: DataFrame) -> DataFrame:
 
 
 def current_population(raw: DataFrame) -> DataFrame:
-    """One population figure per zip code (exact text): greatest ingest_date, then greatest population."""
+    """One population figure per zip code (exact text).
+
+    Greatest ingest_date wins, then greatest population (NULL lowest); rows
+    still tied are broken by the greatest id, so the choice is deterministic.
+    """
     bronze = table_bronze(raw, POPULATION).where(F.col("zip_code").isNotNull())
     return latest_by_key(bronze, keys=[("zip_code", F.col("zip_code"))],
-                         order=[F.col(INGEST_DATE), F.col("population")],
+                         order=[F.col(INGEST_DATE), F.col("population"), F.col("id")],
                          columns=["zip_code", "id", "population", INGEST_DATE])
 
 
