@@ -101,10 +101,11 @@ def load_services(spark: SparkSession, root: str, target: str | None = None,
     if dates is not None:
         bronze = bronze.where(F.col(INGEST_DATE).isin(load))
     if load:
+        spread = ["customer_id", "quarter"]
         if mode == "overwrite":
-            result.rows_written = replace_dates(bronze, target, load)
+            result.rows_written = replace_dates(bronze, target, load, spread_by=spread)
         else:
-            result.rows_written = commit_dates(bronze, target, load)
+            result.rows_written = commit_dates(bronze, target, load, spread_by=spread)
     return result
 
 
@@ -117,7 +118,7 @@ def load_table(spark: SparkSession, root: str, table: TableSpec, target: str | N
     target = target or f"{new_dir(spark, 'bronze')}/{table.name}"
     raw = read_raw(spark, root, table)
     dates = sorted(r[0] for r in raw.select(INGEST_DATE).distinct().collect())
-    counts = commit_dates(table_bronze(raw, table), target, dates)
+    counts = commit_dates(table_bronze(raw, table), target, dates, spread_by=[table.columns[0].bronze])
     return LoadResult(table.name, target, counts)
 
 

@@ -295,10 +295,6 @@ def approx_distinct_customers_by_date(spark: SparkSession, root: str, rsd: float
                                         F.approx_count_distinct("id", rsd).cast("double").alias("approx_customers"))
 
 
-# Quote-aware split: a ';' followed by an even number of '"' up to the end of the line.
-QUOTE_AWARE_SEMICOLON = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
-
 def services_bind_by_header(spark: SparkSession, root: str) -> DataFrame:
     """Load services lines binding each file's fields by its own header names.
 
@@ -306,57 +302,31 @@ def services_bind_by_header(spark: SparkSession, root: str) -> DataFrame:
     'CustomerID') says which expected column each position holds; positions
     with other names are ignored and expected columns it lacks are NULL, so
     older 28-field exports keep every column in place.  ``_corrupt`` is the raw
-    line when its field count differs from its own header's.  The header table
+    line when its field count differs from its own header's.  Data lines are
+    parsed once, as wide as the widest header of the batch; the header table
     has one row per file and is joined on ``file_path``.
     """
     lines = services_lines(spark, root)
     headers = (lines.where(F.col("line_no") == 1)
                .select("file_path", F.regexp_replace(F.col("line"), f"^{BOM}", "").alias("h"))
-               .select("file_path", F.split("h", ";", -1).alias("names"))
-               .select("file_path", F.transform("names", lambda x: F.when(x == CUSTOMER_ID_ALIAS,
-                                                                          F.lit(SERVICES.columns[0].raw))
-                                                .otherwise(x)).alias("names"))
+               .select("file_path", F.transform(F.split("h", ";", -1), lambda x: F.when(
+                   x == CUSTOMER_ID_ALIAS, F.lit(SERVICES.columns[0].raw)).otherwise(x)).alias("names"))
                .dropDuplicates(["file_path"]))
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 0
+    wide = ", ".join(f"f{i} string" for i in range(max(width, 1)))
     data = with_folder(lines.where(F.col("line_no") > 1)).where(F.col("date_valid"))
-    parts = data.select("file_path", "line_no", "line", INGEST_DATE,
-                        F.split(F.col("line"), QUOTE_AWARE_SEMICOLON, -1).alias("fields"))
-    joined = parts.join(headers, "file_path", "left")
-    cols = {}
-    for c in SERVICES.columns:
-        pos = F.array_position(F.col("names"), F.lit(c.raw))
-        raw = F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
-        cols[c.bronze] = raw
+    parsed = data.select("file_path", "line", INGEST_DATE, rules.csv_field_count("line").alias("field_count"),
+                         F.from_csv("line", wide, {"sep": ";", "quote": '"', "mode": "PERMISSIVE"}).alias("p"))
+    parsed = parsed.select("file_path", "line", INGEST_DATE, "field_count",
+                           F.array(*[F.col(f"p.f{i}") for i in range(max(width, 1))]).alias("fields"))
+    joined = parsed.join(headers, "file_path", "left")
     bound = joined.select(
-        *[v.alias(k) for k, v in cols.items()], INGEST_DATE, "line", "fields", "names")
-    unq = bound.select(*[
-        F.nullif(F.when(F.col(k).startswith('"') & F.col(k).endswith('"') & (F.length(k) >= 2),
-                        F.expr(f"substring(`{k}`, 2, length(`{k}`) - 2)")).otherwise(F.col(k)), F.lit("")).alias(k)
-        for k in cols], INGEST_DATE,
-        F.when(F.size("fields") != F.coalesce(F.size("names"), F.lit(-1)), F.col("line")).alias(CORRUPT))
-    return clean_by_spec(unq, SERVICES, keep=(CORRUPT,))
-
-
-__all__ = [
-    "approx_distinct_customers_by_date",
-    "bronze_reconciliation",
-    "check_headers",
-    "corrupt_line_quarantine",
-    "corrupt_lines",
-    "decimal_parse_failures",
-    "flag_token_profile",
-    "integer_parse_failures",
-    "invalid_date_quarantine",
-    "landing_file_inventory",
-    "landing_scan_one_date",
-    "late_rows_by_quarter",
-    "permissive_services_scan",
-    "raw_rows_by_date",
-    "repeated_line_report",
-    "resent_file_report",
-    "services_bind_by_header",
-    "top_customers_by_lines",
-    "typed_services_scan",
-]
+        *[F.when(F.array_position("names", F.lit(c.raw)) > 0,
+                 F.get("fields", (F.array_position("names", F.lit(c.raw)) - 1).cast("int"))).alias(c.bronze)
+          for c in SERVICES.columns],
+        INGEST_DATE,
+        F.when(F.col("field_count") != F.coalesce(F.size("names"), F.lit(-1)), F.col("line")).alias(CORRUPT))
+    return clean_by_spec(bound, SERVICES, keep=(CORRUPT,))
 
 
 def raw_services_row_count(spark: SparkSession, root: str) -> DataFrame:
