@@ -37,8 +37,9 @@ def csv_scan_permissive(spark: SparkSession, path: str | list[str], schema: Stru
 
     Unparsable and missing fields are NULL, surplus fields are dropped, and the
     raw line of such a row lands in ``corrupt_col``.  Column pruning in the
-    parser is switched off, since it would hide malformed rows whenever only
-    some columns are selected.
+    parser is switched off, so a wrong field count is flagged whatever columns
+    a query reads; an unparsable value is flagged only when the query reads
+    that column, because Spark converts only the columns it needs.
     """
     struct = _as_struct(schema)
     if corrupt_col not in struct.fieldNames():
