@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from bronzeline.functions import rules
 from bronzeline.plans.analytics import latest_quarter_rows
+from bronzeline.session import shared_root
 from bronzeline.plans.current import (
     demographics_current,
     services_current_by_quarter,
@@ -71,15 +72,21 @@ def _prepare(feats: DataFrame) -> DataFrame:
 
 
 def churn_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Train on customers outside the test split and give every labelled customer a churn probability."""
-    data = _prepare(churn_features(spark, root))
+    """Train on customers outside the test split and give every labelled customer a churn probability.
+
+    The feature table is checkpointed to the shared checkpoint folder once, so
+    the several passes of fitting reuse it instead of rebuilding the current
+    tables, and a lost executor recomputes from it rather than from raw data.
+    """
+    shared_root(spark)
+    data = _prepare(churn_features(spark, root)).checkpoint()
     model = churn_pipeline().fit(data.where(~F.col("in_test")))
     scored = model.transform(data)
     return scored.select("customer_id", "churned", "in_test",
                          vector_to_array("probability")[1].alias("churn_probability"))
 
 
-def test_auc(scores: DataFrame) -> float:
+def held_out_auc(scores: DataFrame) -> float:
     """Area under the ROC curve of the held-out customers' probabilities."""
     test = scores.where(F.col("in_test")).select(F.col("churned").cast("double").alias("label"),
                                                  F.col("churn_probability").alias("score"))

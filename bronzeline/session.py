@@ -13,8 +13,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local one only in local mode."""
+    """The session's shared checkpoint folder, set to a fresh local one only in local mode.
+
+    Spark's own ``checkpoint()`` uses the same folder, so it is registered with
+    the context when only the setting names it.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if base and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:

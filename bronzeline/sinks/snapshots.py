@@ -18,6 +18,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def complete_versions(spark: SparkSession, table_path: str) -> list[int]:
     fs, root, jvm = _fs(spark, table_path)
     if not fs.exists(root):
