@@ -13,18 +13,25 @@ from pyspark.sql import functions as F
 
 
 def latest_by_key(df: DataFrame, keys: list[tuple[str, Column]], order: list[Column],
-                  columns: list[str]) -> DataFrame:
+                  columns: list[str], only: Column | None = None) -> DataFrame:
     """One row per key value.
 
     ``keys``: (output name, key expression); ``order``: tie-break expressions,
     most significant first; ``columns``: output columns in order, where a key
     name takes the key value and any other name that column of the winning row.
+    ``only`` restricts the candidates to rows where it is true.  It is applied
+    inside the aggregate rather than as a filter, so the optimizer cannot push
+    it below the projection that parses the rows and parse them twice.
     """
     key_names = {k for k, _ in keys}
     payload = [c for c in columns if c not in key_names]
-    pick = F.max(F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)],
-                          F.struct(*[F.col(c) for c in payload]).alias("row")))
-    grouped = df.groupBy(*[e.alias(k) for k, e in keys]).agg(pick.alias("w"))
+    candidate = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)],
+                         F.struct(*[F.col(c) for c in payload]).alias("row"))
+    if only is not None:
+        candidate = F.when(only, candidate)
+    grouped = df.groupBy(*[e.alias(k) for k, e in keys]).agg(F.max(candidate).alias("w"))
+    if only is not None:
+        grouped = grouped.where(F.col("w").isNotNull())
     return grouped.select(*[F.col(c) if c in key_names else F.col("w.row").getField(c).alias(c) for c in columns])
 
 

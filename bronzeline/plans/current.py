@@ -44,12 +44,12 @@ def current_services(bronze: DataFrame, lineage: bool = False) -> DataFrame:
     then line_no.  Other columns are the winner's bronze values; with
     ``lineage`` the winner's file_path and line_no are kept too.
     """
-    valid = bronze.where(F.col(CORRUPT).isNull() & rules.non_empty_id("customer_id"))
     return latest_by_key(
-        valid,
+        bronze,
         keys=[("customer_id", F.trim("customer_id")), ("quarter", rules.quarter_key("quarter"))],
         order=[F.col(INGEST_DATE), F.col("file_path"), F.col("line_no")],
-        columns=SERVICES_COLUMNS + (list(LINEAGE) if lineage else []))
+        columns=SERVICES_COLUMNS + (list(LINEAGE) if lineage else []),
+        only=F.col(CORRUPT).isNull() & rules.non_empty_id("customer_id"))
 
 
 def services_current_by_quarter(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_input(df: DataFrame, *order: str) -> DataFrame:
+    """Give a read at least as many tasks as the cluster has cores when its input has fewer splits.
+
+    A landing table stored as one small file is one input split, which would
+    leave all parsing to a single task.  Such an input is range-partitioned on
+    ``order`` (keeping files and dates contiguous, so later date-partitioned
+    writes stay few files); an input with enough splits is read as it is,
+    without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartitionByRange(cores, *order)
+
+
 def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landing table of ``root`` by name."""
     return spark.read.parquet(table_path(root, name))
@@ -31,12 +46,14 @@ def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_raw(spark: SparkSession, root: str, table: TableSpec) -> DataFrame:
     """A pre-split raw dataset: every column text, plus ``ingest_date``."""
-    return read_landing(spark, root, table.landing)
+    raw = read_landing(spark, root, table.landing)
+    return spread_small_input(raw, INGEST_DATE, table.columns[0].bronze)
 
 
 def services_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of every delivered services file, header lines included."""
-    return read_landing(spark, root, SERVICES.landing).select(*LINE_COLUMNS)
+    lines = read_landing(spark, root, SERVICES.landing).select(*LINE_COLUMNS)
+    return spread_small_input(lines, "file_path", "line_no")
 
 
 def with_folder(lines: DataFrame) -> DataFrame:
