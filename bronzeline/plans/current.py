@@ -16,7 +16,7 @@ from bronzeline.operators.bronze import LINEAGE, services_bronze, table_bronze
 from bronzeline.operators.cleaning import clean_by_spec
 from bronzeline.operators.latest import latest_by_key, text_struct
 from bronzeline.session import new_dir
-from bronzeline.sinks.snapshots import read_latest, write_snapshot
+from bronzeline.sinks.merge import read_keyed, upsert_by_key
 from bronzeline.sources.landing import read_raw, services_lines, split_services
 from bronzeline.specs import (
     CORRUPT,
@@ -67,6 +67,56 @@ def _current(raw: DataFrame, table: TableSpec, keys: list[tuple[str, F.Column]],
                          columns=raw_cols)
 
 
+def keyed_rows(raw: DataFrame, table: TableSpec, keys: list[tuple[str, F.Column]]) -> DataFrame:
+    """Cleaned rows with an id, keys normalised, plus ``_raw``: the raw fields as text for tie-breaks."""
+    raw_cols = table.bronze_names + [INGEST_DATE]
+    rows = raw.select(*raw_cols, text_struct(raw_cols).alias("_raw")).where(rules.non_empty_id("customer_id"))
+    cleaned = clean_by_spec(rows, table, keep=("_raw",))
+    return cleaned.withColumns({k: e for k, e in keys}).select(*raw_cols, "_raw")
+
+
+def upsert_table_current(spark: SparkSession, raw: DataFrame, table: TableSpec, keys: list[tuple[str, F.Column]],
+                         target: str | None = None) -> DataFrame:
+    """Upsert a dataset's rows into its current table and return the stored rows.
+
+    Incoming rows are first reduced to one winner per key, then merged with
+    the stored rows of the key buckets they touch; the stored table keeps each
+    winner's raw fields, so later deliveries are judged by the same rule.
+    """
+    target = target or new_dir(spark, f"{table.name}_current")
+    raw_cols = table.bronze_names + [INGEST_DATE]
+    key_names = [k for k, _ in keys]
+    keyed = keyed_rows(raw, table, keys)
+    incoming = latest_by_key(keyed, keys=[(k, F.col(k)) for k in key_names],
+                             order=[F.col(INGEST_DATE), F.col("_raw")], columns=raw_cols + ["_raw"])
+    upsert_by_key(spark, target, incoming, key_names, [INGEST_DATE, "_raw"], raw_cols + ["_raw"])
+    return read_keyed(spark, target, raw_cols)
+
+
+def status_keys() -> list[tuple[str, F.Column]]:
+    """Status key: trimmed customer id and trimmed, upper-cased quarter."""
+    return [("customer_id", F.trim("customer_id")), ("quarter", rules.quarter_key("quarter"))]
+
+
+def customer_key() -> list[tuple[str, F.Column]]:
+    return [("customer_id", F.trim("customer_id"))]
+
+
+def status_current_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Upsert status rows into the current status table keyed by customer and quarter."""
+    return upsert_table_current(spark, read_raw(spark, root, STATUS), STATUS, status_keys(), target)
+
+
+def demographics_current_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Upsert demographic deliveries into the current demographics table keyed by customer."""
+    return upsert_table_current(spark, read_raw(spark, root, DEMOGRAPHICS), DEMOGRAPHICS, customer_key(), target)
+
+
+def locations_current_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Upsert location deliveries into the current locations table keyed by customer."""
+    return upsert_table_current(spark, read_raw(spark, root, LOCATIONS), LOCATIONS, customer_key(), target)
+
+
 def current_status(raw: DataFrame) -> DataFrame:
     """One status row per (trimmed id, trimmed upper-cased quarter)."""
     return _current(raw, STATUS, [("customer_id", F.trim("customer_id")),
@@ -111,19 +161,17 @@ def population_current(spark: SparkSession, root: str) -> DataFrame:
     return current_population(read_raw(spark, root, POPULATION))
 
 
-def upsert_current(spark: SparkSession, table_path: str, incoming: DataFrame, keys: list[str],
-                   order: list[str], columns: list[str]) -> DataFrame:
-    """Merge ``incoming`` into a current table keyed by ``keys`` and publish a new snapshot.
+def services_current_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Upsert the current services rows into a current table keyed by customer and quarter.
 
-    A stored row is replaced only by one that wins under ``order``; the merge
-    is a single partially aggregated group-by over stored plus incoming rows.
+    The stored table keeps each row's source file and line, so a later delivery
+    replaces a stored row only when it wins the same ordering.
     """
-    stored = read_latest(spark, table_path)
-    rows = incoming if stored is None else stored.unionByName(incoming)
-    merged = latest_by_key(rows, keys=[(k, F.col(k)) for k in keys], order=[F.col(o) for o in order],
-                           columns=columns)
-    write_snapshot(merged, table_path)
-    return read_latest(spark, table_path)
+    target = target or new_dir(spark, "services_current")
+    columns = SERVICES_COLUMNS + list(LINEAGE)
+    incoming = current_services(services_with_lineage(spark, root), lineage=True)
+    upsert_by_key(spark, target, incoming, ["customer_id", "quarter"], [INGEST_DATE, *LINEAGE], columns)
+    return read_keyed(spark, target, SERVICES_COLUMNS)
 
 
 def versions_per_date(raw: DataFrame, table: TableSpec) -> DataFrame:
@@ -214,8 +262,3 @@ def orphan_customer_ids(spark: SparkSession, root: str) -> DataFrame:
     return present.where(~all_in)
 
 
-def write_current(spark: SparkSession, df: DataFrame, name: str, target: str | None = None) -> str:
-    """Publish a current table as the first snapshot of a fresh table folder and return its path."""
-    target = target or new_dir(spark, name)
-    write_snapshot(df, target)
-    return target

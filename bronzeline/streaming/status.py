@@ -5,8 +5,8 @@ and keeps the winner of each key in Spark's state store with
 ``max(struct(ingest_date, raw fields, row))``: the same rule as the batch
 current table, so the arrival order never matters and re-applying a row
 changes nothing.  In update mode each micro-batch emits only the keys it
-changed; they are merged into the stored table, which is partitioned into
-key buckets so that only the touched buckets are rewritten.
+changed; they are merged into the stored table with
+:func:`bronzeline.sinks.merge.upsert_by_key`, rewriting only touched key buckets.
 """
 
 from __future__ import annotations
@@ -18,14 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from bronzeline.functions import rules
 from bronzeline.operators.cleaning import clean_by_spec
 from bronzeline.operators.latest import text_struct
-from bronzeline.session import shared_root
-from bronzeline.sinks.snapshots import path_exists
+from bronzeline.sinks.merge import upsert_by_key
 from bronzeline.specs import INGEST_DATE, STATUS
 
 RAW_COLUMNS = STATUS.bronze_names + [INGEST_DATE]
 RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS)
-BUCKETS = 64
-BUCKET = "_bucket"
 
 
 def keyed_status(raw: DataFrame) -> DataFrame:
@@ -46,23 +43,9 @@ def winners(keyed: DataFrame) -> DataFrame:
         .select(*RAW_COLUMNS, "_raw")
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("customer_id", "quarter"), F.lit(BUCKETS)).cast("int")
-
-
 def merge_into(spark: SparkSession, table: str, changed: DataFrame) -> None:
-    """Replace the stored rows of the changed keys, rewriting only the buckets they fall in."""
-    changed = changed.withColumn(BUCKET, _bucket())
-    touched = [r[0] for r in changed.select(BUCKET).distinct().collect()]
-    merged = changed
-    if path_exists(spark, table):
-        stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-        kept = stored.join(changed.select("customer_id", "quarter"), ["customer_id", "quarter"], "left_anti")
-        merged = kept.unionByName(changed)
-    shared_root(spark)
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
+    """Merge a micro-batch's changed keys into the stored current table (touched buckets only)."""
+    upsert_by_key(spark, table, changed, ["customer_id", "quarter"], [INGEST_DATE, "_raw"], RAW_COLUMNS + ["_raw"])
 
 
 def status_upsert_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
