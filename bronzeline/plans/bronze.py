@@ -18,7 +18,7 @@ from bronzeline.operators.cleaning import check_batch_date
 from bronzeline.operators.profiling import distinct_values, preview_rows, row_count
 from bronzeline.session import new_dir
 from bronzeline.sinks.writes import commit_dates, publish_staged, read_table, replace_dates
-from bronzeline.sources.landing import read_raw, services_lines, split_services, with_folder
+from bronzeline.sources.landing import read_landing, read_raw, services_lines, split_services, with_folder
 from bronzeline.specs import (
     ALL_TABLES,
     CORRUPT,
@@ -90,7 +90,7 @@ def load_services(spark: SparkSession, root: str, target: str | None = None,
     target = target or f"{new_dir(spark, 'bronze')}/services"
     lines = services_lines(spark, root)
     planned = plan is not None
-    plan = plan or plan_folders(lines)
+    plan = plan or plan_folders(read_landing(spark, root, SERVICES.landing))
     result = LoadResult("services", target)
     if plan.invalid_files and not planned:
         result.quarantine = quarantine or f"{target}_invalid_dates"

@@ -8,7 +8,7 @@ from bronzeline.operators.bronze import services_bronze_from_lines
 from bronzeline.plans.bronze import load_services, read_services_bronze
 from bronzeline.plans.current import services_current_by_quarter
 from bronzeline.plans.landing import landing_file_inventory
-from bronzeline.sources.landing import services_lines
+from bronzeline.sources.landing import read_landing, services_lines
 
 
 def _plan(df) -> str:
@@ -16,7 +16,8 @@ def _plan(df) -> str:
 
 
 def test_services_cleaning_has_no_python_and_no_shuffle(spark, small):
-    plan = _plan(services_bronze_from_lines(services_lines(spark, small)))
+    lines = read_landing(spark, small, "services_raw_lines")
+    plan = _plan(services_bronze_from_lines(lines))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "Exchange" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
@@ -25,7 +26,7 @@ def test_services_cleaning_has_no_python_and_no_shuffle(spark, small):
 def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(landing_file_inventory(spark, small))
     assert "ReadSchema: struct<file_path:string,line_no:int,line:string>" in plan
-    plan = _plan(services_lines(spark, small).select("file_path").distinct())
+    plan = _plan(read_landing(spark, small, "services_raw_lines").select("file_path").distinct())
     assert "ReadSchema: struct<file_path:string>" in plan
 
 
@@ -36,6 +37,13 @@ def test_dated_read_prunes_partitions(spark, small):
     assert "PartitionFilters" in plan and "2024-07-01" in plan
 
 
+def test_small_input_is_spread_once_by_file(spark, small):
+    plan = _plan(services_lines(spark, small))
+    assert plan.count("Exchange") <= 1
+    if "Exchange" in plan:
+        assert "rangepartitioning(file_path" in plan
+
+
 def test_current_rows_combine_before_the_shuffle(spark, small):
     plan = _plan(services_current_by_quarter(spark, small))
     assert "partial_max" in plan
