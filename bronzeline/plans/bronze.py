@@ -12,21 +12,25 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bronzeline.operators.bronze import bronze_types, services_bronze, table_bronze
-from bronzeline.operators.cleaning import check_batch_date
+from bronzeline.operators.cleaning import check_batch_date, clean_by_spec
 from bronzeline.operators.profiling import distinct_values, preview_rows, row_count
 from bronzeline.session import new_dir
+from bronzeline.sources.csv import csv_scan_permissive, csv_scan_typed
 from bronzeline.sinks.writes import commit_dates, publish_staged, read_table, replace_dates
 from bronzeline.sources.landing import read_landing, read_raw, services_lines, split_services, with_folder
 from bronzeline.specs import (
     ALL_TABLES,
+    BOM,
     CORRUPT,
     DEMOGRAPHICS,
     INGEST_DATE,
     LOCATIONS,
     POPULATION,
     SERVICES,
+    SERVICES_HEADER,
     STATUS,
     TableSpec,
 )
@@ -66,6 +70,15 @@ def plan_folders(lines: DataFrame) -> FolderPlan:
     return FolderPlan(valid, invalid)
 
 
+def failing_headers(lines: DataFrame) -> None:
+    """Raise when any file's line 1 (byte-order mark dropped) is not the expected header."""
+    header = F.regexp_replace(F.col("line"), f"^{BOM}", "")
+    files = lines.groupBy("file_path").agg(F.max(F.when(F.col("line_no") == 1, header)).alias("h"))
+    bad = files.where(~F.coalesce(F.col("h") == F.lit(SERVICES_HEADER), F.lit(False))).limit(5).collect()
+    if bad:
+        raise ValueError(f"strict header check failed for {[r['file_path'] for r in bad]}")
+
+
 def invalid_date_lines(lines: DataFrame, invalid_files: list[str] | None = None) -> DataFrame:
     """Every line (header included) of files whose folder value is not a real date."""
     if invalid_files is not None:
@@ -76,7 +89,8 @@ def invalid_date_lines(lines: DataFrame, invalid_files: list[str] | None = None)
 
 def load_services(spark: SparkSession, root: str, target: str | None = None,
                   quarantine: str | None = None, dates: list[str] | None = None,
-                  mode: str = "append", plan: FolderPlan | None = None) -> LoadResult:
+                  mode: str = "append", plan: FolderPlan | None = None,
+                  strict_header: bool = False) -> LoadResult:
     """Load delivered services files into bronze services, one folder per batch date.
 
     Folder dates are validated first; lines of invalid folders go to the
@@ -86,8 +100,12 @@ def load_services(spark: SparkSession, root: str, target: str | None = None,
     the load to those batch dates; ``mode="overwrite"`` replaces exactly the
     loaded dates instead of appending.  A caller that already validated the
     folders passes its ``plan``; the quarantine is then its own business.
+    With ``strict_header`` the load fails before writing when any delivered
+    file's header is not exactly the expected 29 names.
     """
     target = target or f"{new_dir(spark, 'bronze')}/services"
+    if strict_header:
+        failing_headers(read_landing(spark, root, SERVICES.landing))
     lines = services_lines(spark, root)
     planned = plan is not None
     plan = plan or plan_folders(read_landing(spark, root, SERVICES.landing))
@@ -109,6 +127,44 @@ def load_services(spark: SparkSession, root: str, target: str | None = None,
     return result
 
 
+def bronze_from_csv(spark: SparkSession, path: str, table: TableSpec, ingest_date: str,
+                    keep_corrupt: bool = False, sep: str = ";") -> DataFrame:
+    """One delivered batch of delimited files to bronze rows: the daily job for one table.
+
+    Fields are read as text by position, so nothing is lost to a declared
+    type; they are then cleaned by the table's rules, renamed by the spec and
+    stamped with the batch date, which must be a real date.  With
+    ``keep_corrupt`` the raw line of a row with a wrong field count is kept in
+    ``_corrupt``.
+    """
+    check_batch_date(ingest_date)
+    text = StructType([StructField(c.bronze, StringType()) for c in table.columns])
+    df = csv_scan_permissive(spark, path, text, sep=sep) if keep_corrupt else \
+        csv_scan_typed(spark, path, text, sep=sep)
+    keep = (CORRUPT,) if keep_corrupt else ()
+    return clean_by_spec(df.withColumn(INGEST_DATE, F.lit(ingest_date)), table, keep=keep)
+
+
+def bronze_services(spark: SparkSession, path: str, ingest_date: str, keep_corrupt: bool = False) -> DataFrame:
+    return bronze_from_csv(spark, path, SERVICES, ingest_date, keep_corrupt)
+
+
+def bronze_status(spark: SparkSession, path: str, ingest_date: str, keep_corrupt: bool = False) -> DataFrame:
+    return bronze_from_csv(spark, path, STATUS, ingest_date, keep_corrupt)
+
+
+def bronze_demographics(spark: SparkSession, path: str, ingest_date: str, keep_corrupt: bool = False) -> DataFrame:
+    return bronze_from_csv(spark, path, DEMOGRAPHICS, ingest_date, keep_corrupt)
+
+
+def bronze_location(spark: SparkSession, path: str, ingest_date: str, keep_corrupt: bool = False) -> DataFrame:
+    return bronze_from_csv(spark, path, LOCATIONS, ingest_date, keep_corrupt)
+
+
+def bronze_population(spark: SparkSession, path: str, ingest_date: str, keep_corrupt: bool = False) -> DataFrame:
+    return bronze_from_csv(spark, path, POPULATION, ingest_date, keep_corrupt)
+
+
 def read_services_bronze(spark: SparkSession, target: str) -> DataFrame:
     return read_table(spark, target, SERVICES_BRONZE_DDL)
 

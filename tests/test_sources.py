@@ -72,3 +72,22 @@ def test_landing_scan_prunes_to_one_date(spark, tmp_path):
     assert dict(df.dtypes)["ingest_date"] == "string"
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2024-01-02" in plan
+
+
+def test_daily_bronze_job_from_files(spark, tmp_path):
+    from bronzeline.plans.bronze import bronze_population, bronze_status
+
+    f = _write(tmp_path / "pop" / "p.csv", BOM + "ID;Zip Code;Population\n1;01026;54 492\n2;01050;21\n3;x\n")
+    rows = bronze_population(spark, f, "2024-01-02", keep_corrupt=True).orderBy("id").collect()
+    assert [(r.id, r.zip_code, r.population, r.ingest_date) for r in rows] == [
+        ("1", "01026", 54492, "2024-01-02"), ("2", "01050", 21, "2024-01-02"), ("3", "x", None, "2024-01-02")]
+    assert rows[2][CORRUPT] == "3;x" and rows[0][CORRUPT] is None
+    with pytest.raises(ValueError):
+        bronze_status(spark, f, "2024-02-30")
+
+
+def test_strict_header_load_fails_on_odd_headers(spark, small):
+    from bronzeline.plans.bronze import load_services
+
+    with pytest.raises(ValueError):
+        load_services(spark, small, strict_header=True)
