@@ -38,18 +38,3 @@ def latest_by_key(df: DataFrame, keys: list[tuple[str, Column]], order: list[Col
 def text_struct(columns: list[str]) -> Column:
     """Struct of columns as text, for ordering rows by their raw fields in column order."""
     return F.struct(*[F.col(c).cast("string").alias(c) for c in columns])
-
-
-def changed_from_previous(df: DataFrame, partition: list[str], order: str, compare: list[str]) -> DataFrame:
-    """Flag rows whose ``compare`` columns differ (NULL equal only to NULL) from the previous row.
-
-    Adds ``is_first`` and one ``_diff_<c>`` column per compared column.  The
-    window holds the versions of one key, which the caller reduces first.
-    """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*partition).orderBy(order)
-    out = df.withColumn("is_first", F.lag(F.lit(1)).over(w).isNull())
-    for c in compare:
-        out = out.withColumn(f"_diff_{c}", ~F.col(c).eqNullSafe(F.lag(c).over(w)))
-    return out

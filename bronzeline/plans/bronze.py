@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from bronzeline.operators.bronze import bronze_types, services_bronze, table_bronze
 from bronzeline.operators.cleaning import check_batch_date, clean_by_spec
-from bronzeline.operators.profiling import distinct_values, preview_rows, row_count
+from bronzeline.operators.profiling import distinct_values, preview_rows
 from bronzeline.session import new_dir
 from bronzeline.sources.csv import csv_scan_permissive, csv_scan_typed
 from bronzeline.sinks.writes import commit_dates, publish_staged, read_table, replace_dates
@@ -232,12 +232,3 @@ def dry_run(spark: SparkSession, root: str, profile: tuple[str, ...] = ("contrac
     for p in parts[1:]:
         report = report.unionByName(p)
     return preview_rows(bronze.drop(CORRUPT), n), report
-
-
-def raw_row_count(spark: SparkSession, root: str) -> DataFrame:
-    """Data lines of every services landing file, every folder, headers excluded."""
-    return row_count(services_lines(spark, root).where(F.col("line_no") > 1))
-
-
-TABLE_SPECS = {"services": SERVICES, "status": STATUS, "demographics": DEMOGRAPHICS,
-               "locations": LOCATIONS, "population": POPULATION}

@@ -99,13 +99,6 @@ def landing_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def check_headers(spark: SparkSession, root: str) -> None:
-    """Strict-header gate: fail when any delivered file's header is not the expected one."""
-    bad = landing_file_inventory(spark, root).where(~F.col("header_ok")).select("file_path").limit(5).collect()
-    if bad:
-        raise ValueError(f"unexpected services header in {[r[0] for r in bad]}")
-
-
 def corrupt_lines(spark: SparkSession, root: str) -> DataFrame:
     """Data lines of every folder whose field count is not 29 (a quoted ';' does not split)."""
     data = services_lines(spark, root).where(F.col("line_no") > 1)
