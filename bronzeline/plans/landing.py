@@ -199,18 +199,21 @@ def late_rows_by_quarter(spark: SparkSession, root: str, late_after_days: int =
     The quarter's end is taken in the latest year for which it lies before the folder date.
     """
     rec = well_formed(landing_records(spark, root)).where(F.col("date_valid"))
-    q = rules.quarter_key("quarter")
-    rec = rec.withColumn("q", q).where(F.col("q").isin(*QUARTER_ENDS))
+    rec = rec.withColumn("q", rules.quarter_key("quarter"))
     folder = F.to_date(F.col(INGEST_DATE), "yyyy-MM-dd")
     month = F.coalesce(*[F.when(F.col("q") == k, F.lit(m)) for k, (m, _) in QUARTER_ENDS.items()])
     day = F.coalesce(*[F.when(F.col("q") == k, F.lit(d)) for k, (_, d) in QUARTER_ENDS.items()])
     same_year = F.make_date(F.year(folder), month, day)
     end = F.when(same_year < folder, same_year).otherwise(F.make_date(F.year(folder) - 1, month, day))
     lagged = rec.withColumn("lag_days", F.datediff(folder, end))
+    # Quarters other than Q1..Q4 are dropped after the aggregate, so the parsed
+    # quarter is not re-parsed by a filter pushed below the projection.
     return (lagged.groupBy(F.col("q").alias("quarter"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(F.col("lag_days") > late_after_days).alias("late"),
-                 F.max("lag_days").cast("int").alias("max_lag_days")))
+                 F.max("lag_days").cast("int").alias("max_lag_days"),
+                 F.max(F.col("q").isin(*QUARTER_ENDS)).alias("_known"))
+            .where(F.col("_known")).drop("_known"))
 
 
 def top_customers_by_lines(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -218,10 +221,13 @@ def top_customers_by_lines(spark: SparkSession, root: str, n: int = 20) -> DataF
 
     The count is a partially aggregated group-by, so the reseller account's
     lines are combined map-side; the share divides by a scalar subquery total.
+    Groups without an id are dropped after the aggregate (a filter on the
+    parsed id before it would be pushed below the parse and parse twice).
     """
     rec = landing_records(spark, root).select(F.trim("customer_id").alias("customer_id"))
-    rec = rec.where(F.col("customer_id").isNotNull() & (F.col("customer_id") != ""))
-    counts = rec.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    counts = (rec.groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("lines"), F.max(rules.non_empty_id("customer_id")).alias("_has_id"))
+              .where(F.col("_has_id")).drop("_has_id"))
     total = counts.select(F.sum("lines")).scalar()
     top = counts.orderBy(F.col("lines").desc(), F.col("customer_id").asc()).limit(n)
     return top.select("customer_id", "lines", (F.col("lines") / total).alias("share"))
@@ -281,11 +287,18 @@ def bronze_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_date(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Per valid batch date: records with an id and a HyperLogLog++ estimate of distinct ids."""
+    """Per valid batch date: records with an id and a HyperLogLog++ estimate of distinct ids.
+
+    Records without an id are excluded inside the aggregates rather than by a
+    filter, so the line is parsed once.
+    """
     rec = landing_records(spark, root).where(F.col("date_valid"))
-    ids = rec.select(INGEST_DATE, F.trim("customer_id").alias("id")).where(rules.non_empty_id("id"))
-    return ids.groupBy(INGEST_DATE).agg(F.count(F.lit(1)).alias("exact_rows"),
-                                        F.approx_count_distinct("id", rsd).cast("double").alias("approx_customers"))
+    ids = rec.select(INGEST_DATE, F.trim("customer_id").alias("id"))
+    has_id = rules.non_empty_id("id")
+    out = ids.groupBy(INGEST_DATE).agg(
+        F.count_if(has_id).alias("exact_rows"),
+        F.approx_count_distinct(F.when(has_id, F.col("id")), rsd).cast("double").alias("approx_customers"))
+    return out.where(F.col("exact_rows") > 0)
 
 
 def services_bind_by_header(spark: SparkSession, root: str) -> DataFrame:
