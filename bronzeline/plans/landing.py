@@ -82,7 +82,7 @@ def landing_scan_one_date(spark: SparkSession, root: str, batch_date: str = "202
 
 def landing_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """One row per delivered services file: folder date, its validity, data lines and header checks."""
-    lines = services_lines(spark, root)
+    lines = services_lines(spark, root, spread=False)
     per_file = lines.groupBy("file_path").agg(
         F.count_if(F.col("line_no") > 1).alias("data_lines"),
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"))
@@ -117,13 +117,13 @@ def corrupt_line_quarantine(spark: SparkSession, root: str, target: str | None =
 def invalid_date_quarantine(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Set aside every line of files whose folder value is not a real date, and return them."""
     target = target or new_dir(spark, "services_invalid_dates")
-    invalid_date_lines(services_lines(spark, root)).write.mode("append").parquet(target)
+    invalid_date_lines(services_lines(spark, root, spread=False)).write.mode("append").parquet(target)
     return read_table(spark, target, QUARANTINE_DDL)
 
 
 def raw_rows_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows per dataset and batch date; services count data lines per folder value."""
-    svc = (with_folder(services_lines(spark, root).where(F.col("line_no") > 1))
+    svc = (with_folder(services_lines(spark, root, spread=False).where(F.col("line_no") > 1))
            .groupBy(INGEST_DATE).agg(F.count(F.lit(1)).alias("rows"))
            .select(F.lit("services").alias("table_name"), INGEST_DATE, "rows"))
     parts = [svc]
@@ -138,7 +138,7 @@ def raw_rows_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Data lines whose exact text occurs at least twice within the same file."""
-    data = services_lines(spark, root).where(F.col("line_no") > 1)
+    data = services_lines(spark, root, spread=False).where(F.col("line_no") > 1)
     return (data.groupBy("file_path", "line")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
             .where(F.col("copies") >= 2)
@@ -167,7 +167,7 @@ def resent_file_report(spark: SparkSession, root: str) -> DataFrame:
     The comparison is exact: every line of the file must match the original's
     line at the same line number.
     """
-    lines = services_lines(spark, root)
+    lines = services_lines(spark, root, spread=False)
     fps = with_folder(file_fingerprints(lines)).select("file_path", "lines", "fp1", "fp2",
                                                        F.col(INGEST_DATE).alias("folder"))
     first = fps.groupBy("lines", "fp1", "fp2").agg(
@@ -337,7 +337,7 @@ def services_bind_by_header(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_services_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Data lines of the raw services landing, every folder and file, headers excluded."""
-    return row_count(services_lines(spark, root).where(F.col("line_no") > 1))
+    return row_count(services_lines(spark, root, spread=False).where(F.col("line_no") > 1))
 
 
 def status_label_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -50,10 +50,15 @@ def read_raw(spark: SparkSession, root: str, table: TableSpec) -> DataFrame:
     return spread_small_input(raw, INGEST_DATE, table.columns[0].bronze)
 
 
-def services_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every delivered services file, header lines included."""
+def services_lines(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
+    """Every line of every delivered services file, header lines included.
+
+    ``spread`` spreads a single-split input over the cores for jobs that parse
+    every line; jobs that only group raw lines shuffle by their own keys anyway
+    and read without it.
+    """
     lines = read_landing(spark, root, SERVICES.landing).select(*LINE_COLUMNS)
-    return spread_small_input(lines, "file_path", "line_no")
+    return spread_small_input(lines, "file_path", "line_no") if spread else lines
 
 
 def with_folder(lines: DataFrame) -> DataFrame:
