@@ -313,25 +313,28 @@ def services_bind_by_header(spark: SparkSession, root: str) -> DataFrame:
     has one row per file and is joined on ``file_path``.
     """
     lines = services_lines(spark, root)
-    headers = (lines.where(F.col("line_no") == 1)
+    headers = (services_lines(spark, root, spread=False).where(F.col("line_no") == 1)
                .select("file_path", F.regexp_replace(F.col("line"), f"^{BOM}", "").alias("h"))
                .select("file_path", F.transform(F.split("h", ";", -1), lambda x: F.when(
                    x == CUSTOMER_ID_ALIAS, F.lit(SERVICES.columns[0].raw)).otherwise(x)).alias("names"))
                .dropDuplicates(["file_path"]))
     width = headers.agg(F.max(F.size("names"))).first()[0] or 0
+    # Where each expected column sits in a file's own header: computed once per file, not per line.
+    positions = headers.select("file_path", F.size("names").alias("header_fields"),
+                               *[F.array_position("names", F.lit(c.raw)).cast("int").alias(f"_p{i}")
+                                 for i, c in enumerate(SERVICES.columns)])
     wide = ", ".join(f"f{i} string" for i in range(max(width, 1)))
     data = with_folder(lines.where(F.col("line_no") > 1)).where(F.col("date_valid"))
     parsed = data.select("file_path", "line", INGEST_DATE, rules.csv_field_count("line").alias("field_count"),
                          F.from_csv("line", wide, {"sep": ";", "quote": '"', "mode": "PERMISSIVE"}).alias("p"))
     parsed = parsed.select("file_path", "line", INGEST_DATE, "field_count",
                            F.array(*[F.col(f"p.f{i}") for i in range(max(width, 1))]).alias("fields"))
-    joined = parsed.join(headers, "file_path", "left")
+    joined = parsed.join(positions, "file_path", "left")
     bound = joined.select(
-        *[F.when(F.array_position("names", F.lit(c.raw)) > 0,
-                 F.get("fields", (F.array_position("names", F.lit(c.raw)) - 1).cast("int"))).alias(c.bronze)
-          for c in SERVICES.columns],
+        *[F.when(F.col(f"_p{i}") > 0, F.get("fields", F.col(f"_p{i}") - 1)).alias(c.bronze)
+          for i, c in enumerate(SERVICES.columns)],
         INGEST_DATE,
-        F.when(F.col("field_count") != F.coalesce(F.size("names"), F.lit(-1)), F.col("line")).alias(CORRUPT))
+        F.when(F.col("field_count") != F.coalesce(F.col("header_fields"), F.lit(-1)), F.col("line")).alias(CORRUPT))
     return clean_by_spec(bound, SERVICES, keep=(CORRUPT,))
 
 
