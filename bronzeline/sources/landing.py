@@ -54,8 +54,9 @@ def services_lines(spark: SparkSession, root: str, spread: bool = True) -> DataF
     """Every line of every delivered services file, header lines included.
 
     ``spread`` spreads a single-split input over the cores for jobs that parse
-    every line; jobs that only group raw lines shuffle by their own keys anyway
-    and read without it.
+    every line with ``from_csv`` (measured twice as fast at 175k lines on 8
+    cores); jobs that only group raw lines or run a light regex read without
+    it, since there the extra shuffle costs more than it saves.
     """
     lines = read_landing(spark, root, SERVICES.landing).select(*LINE_COLUMNS)
     return spread_small_input(lines, "file_path", "line_no") if spread else lines
