@@ -45,9 +45,12 @@ def read_landing(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, root: str, table: TableSpec) -> DataFrame:
-    """A pre-split raw dataset: every column text, plus ``ingest_date``."""
-    raw = read_landing(spark, root, table.landing)
-    return spread_small_input(raw, INGEST_DATE, table.columns[0].bronze)
+    """A pre-split raw dataset: every column text, plus ``ingest_date``.
+
+    Its cleaning is light, so a small input is not spread on read (measured
+    slower); date-partitioned writes still spread it (see ``sinks.writes``).
+    """
+    return read_landing(spark, root, table.landing)
 
 
 def services_lines(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
