@@ -55,9 +55,14 @@ def _lines(spark, rows):
     return spark.createDataFrame(rows, "file_path string, line_no int, line string")
 
 
+# A made-up services line with 29 fields, written the way the landing files write them.
+GOOD_LINE = ("8920-UYROS;1;Q1;No;0;29;Bundle 4;y;39,87;TRUE;Yes;Cable;29,9;Yes;Yes;No;No; no;No;YES;no;"
+             "Month-to-Month;no;Direct Debit;71,59;2076,56;0,00;0,00;2528,38")
+GOOD_FIELDS = GOOD_LINE.split(";")
+
+
 def test_services_lines_to_bronze(spark):
-    good = "8920-UYROS;1;Q1;No;0;29;Bundle 4;y;39,87;TRUE;Yes;Cable;29,9;Yes;Yes;No;No; no;No;YES;no;" \
-           "Month-to-Month;no;Direct Debit;71,59;2076,56;0,00;0,00;2528,38"
+    good = GOOD_LINE
     quoted = good.replace("Bundle 4", '"Bundle 2; loyalty"')
     short = ";".join(good.split(";")[:28])
     path = "raw/telco/services/ingest_date=2024-04-01/f.csv"
@@ -76,3 +81,25 @@ def test_cleaning_keeps_row_count(spark, medium):
     raw = read_raw(spark, medium, STATUS)
     assert table_bronze(raw, STATUS).count() == raw.count()
     assert table_bronze(raw, STATUS).where(F.col("count").isNull()).count() >= 0
+
+
+def test_binding_by_each_files_own_header(spark, tmp_path):
+    from bronzeline.plans.landing import services_bind_by_header
+
+    fields = GOOD_FIELDS
+    legacy_header = ";".join(n for n in SERVICES.raw_names if n != "Internet Type")
+    legacy_line = ";".join(f for i, f in enumerate(fields) if i != 11)
+    rows = [("raw/telco/services/ingest_date=2024-04-01/new.csv", 1, BOM + SERVICES_HEADER.replace("CustomerID", "Customer ID")),
+            ("raw/telco/services/ingest_date=2024-04-01/new.csv", 2, ";".join(fields)),
+            ("raw/telco/services/ingest_date=2024-04-02/old.csv", 1, legacy_header),
+            ("raw/telco/services/ingest_date=2024-04-02/old.csv", 2, legacy_line),
+            ("raw/telco/services/ingest_date=2024-04-02/old.csv", 3, ";".join(fields[:5]))]
+    root = tmp_path / "landing"
+    spark.createDataFrame(rows, "file_path string, line_no int, line string").write.parquet(
+        str(root / "services_raw_lines.parquet"))
+    got = {(r.ingest_date, r._corrupt is None): r for r in services_bind_by_header(spark, str(root)).collect()}
+    new, old = got[("2024-04-01", True)], got[("2024-04-02", True)]
+    assert new.customer_id == old.customer_id == "8920-UYROS"
+    assert new.internet_type == "Cable" and old.internet_type is None
+    assert new.contract == old.contract == "Month-to-Month" and old.monthly_charge == 71.59
+    assert got[("2024-04-02", False)].tenure_in_months is None
