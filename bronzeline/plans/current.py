@@ -89,7 +89,7 @@ def upsert_table_current(spark: SparkSession, raw: DataFrame, table: TableSpec,
     keyed = keyed_rows(raw, table, keys)
     incoming = latest_by_key(keyed, keys=[(k, F.col(k)) for k in key_names],
                              order=[F.col(INGEST_DATE), F.col("_raw")], columns=raw_cols + ["_raw"])
-    upsert_by_key(spark, target, incoming, key_names, [INGEST_DATE, "_raw"], raw_cols + ["_raw"])
+    upsert_by_key(spark, target, incoming, key_names, [INGEST_DATE, "_raw"], raw_cols + ["_raw"], reduced=True)
     return read_keyed(spark, target, raw_cols)
 
 
@@ -170,7 +170,8 @@ def services_current_upsert(spark: SparkSession, root: str, target: str | None =
     target = target or new_dir(spark, "services_current")
     columns = SERVICES_COLUMNS + list(LINEAGE)
     incoming = current_services(services_with_lineage(spark, root), lineage=True)
-    upsert_by_key(spark, target, incoming, ["customer_id", "quarter"], [INGEST_DATE, *LINEAGE], columns)
+    upsert_by_key(spark, target, incoming, ["customer_id", "quarter"], [INGEST_DATE, *LINEAGE], columns,
+                  reduced=True)
     return read_keyed(spark, target, SERVICES_COLUMNS)
 
 

@@ -27,8 +27,12 @@ def bucket_of(keys: list[str], buckets: int = DEFAULT_BUCKETS) -> Column:
 
 
 def upsert_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str], order: list[str],
-                  columns: list[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``incoming`` into ``table``: per key the row greatest in ``order`` wins, stored or new."""
+                  columns: list[str], buckets: int = DEFAULT_BUCKETS, reduced: bool = False) -> None:
+    """Merge ``incoming`` into ``table``: per key the row greatest in ``order`` wins, stored or new.
+
+    ``reduced`` says ``incoming`` already holds one row per key; a first
+    upsert into an empty table then needs no second aggregation.
+    """
     shared_root(spark)
     incoming = incoming.select(*columns).withColumn(BUCKET, bucket_of(keys, buckets))
     rows = incoming
@@ -38,8 +42,11 @@ def upsert_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: li
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         stored = spark.read.parquet(table).where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
         rows = stored.unionByName(incoming)
-    merged = latest_by_key(rows, keys=[(k, F.col(k)) for k in keys], order=[F.col(o) for o in order],
-                           columns=columns + [BUCKET])
+    if rows is incoming and reduced:
+        merged = incoming
+    else:
+        merged = latest_by_key(rows, keys=[(k, F.col(k)) for k in keys], order=[F.col(o) for o in order],
+                               columns=columns + [BUCKET])
     # One task per bucket: each rewritten bucket becomes one file, and a bucket
     # holds 1/n of the keys (one row per key), so no task gets a hot group.
     merged = merged.repartition(BUCKET).checkpoint()

@@ -45,7 +45,8 @@ def winners(keyed: DataFrame) -> DataFrame:
 
 def merge_into(spark: SparkSession, table: str, changed: DataFrame) -> None:
     """Merge a micro-batch's changed keys into the stored current table (touched buckets only)."""
-    upsert_by_key(spark, table, changed, ["customer_id", "quarter"], [INGEST_DATE, "_raw"], RAW_COLUMNS + ["_raw"])
+    upsert_by_key(spark, table, changed, ["customer_id", "quarter"], [INGEST_DATE, "_raw"], RAW_COLUMNS + ["_raw"],
+                  reduced=True)
 
 
 def status_upsert_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
