@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_dir
 
@@ -21,3 +22,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table of the data folder."""
     return spark.read.parquet(f"{root}/{name}.parquet")
+
+
+#: Most rows of a slim table (ids and hashes) that every executor may hold a copy of.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(slim: DataFrame) -> DataFrame:
+    """Mark a written table of a few long columns for broadcast if it has at most BROADCAST_ROWS rows.
+
+    A larger one is returned as it is, and Spark shuffles both sides of the join.
+    """
+    return F.broadcast(slim) if slim.count() <= BROADCAST_ROWS else slim
