@@ -7,7 +7,7 @@ sketch: the bits in which two sketches differ tell their similarity, which is pr
 where it is high.  Only pairs that it does not rule out are compared on full sets.
 
 No group is expanded into all its pairs.  First every node meets one leader of each
-band key, and its likeliest ones are confirmed.  Then only nodes that share a
+band key, and those it shares most keys with are confirmed.  Then only nodes that share a
 band key but not yet a component are compared, so no link between components is lost.
 """
 
@@ -117,12 +117,11 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) that sizes and odd sketches do not rule out, with the number of differing ``bits``."""
+    """``pairs`` (a, b) that sizes and odd sketches do not rule out, compared in the JVM."""
     side = lambda of: nodes.select(F.col("node").alias(of), F.col("n_shingles").alias(f"n_{of}"), F.col("sketch").alias(f"s_{of}"))
     bits = sum((F.bit_count(F.col("s_a")[i].bitwiseXOR(F.col("s_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
     sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
-    return (pairs.join(side("b"), "b").join(side("a"), "a").where(sized).withColumn("bits", bits)
-            .where(F.col("bits") <= MOST_BITS).select("a", "b", "bits"))
+    return (pairs.join(side("b"), "b").join(side("a"), "a").where(sized & (bits <= MOST_BITS)).select("a", "b"))
 
 
 def text_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -153,10 +152,11 @@ def node_roots(docs: DataFrame, signed: DataFrame) -> DataFrame:
     wanted = members.select("node").distinct()
     sets = saved(text_sets(docs, nodes.join(wanted, "node", "left_semi")), "dedup-sets")
 
-    met = likely(members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), nodes)
-    first = Window.partitionBy("b").orderBy("bits", "a")
-    links = saved(confirmed(met.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= FIRST_LEADERS), sets),
-                  "dedup-links")
+    first = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
+    met = (members.where("node != leader").groupBy(F.col("leader").alias("a"), F.col("node").alias("b"))
+           .agg(F.count(F.lit(1)).alias("shared")).withColumn("rank", F.row_number().over(first))
+           .where(F.col("rank") <= FIRST_LEADERS).select("a", "b"))
+    links = saved(confirmed(likely(met, nodes), sets), "dedup-links")
     roots = saved(components(links), "dedup-roots")
 
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -164,7 +164,7 @@ def node_roots(docs: DataFrame, signed: DataFrame) -> DataFrame:
     rooted = saved(rooted.join(heads, "leader", "left").withColumn("head", F.coalesce("head", "leader")), "dedup-rooted")
     apart = rooted.where("root != head").select("band", F.col("node").alias("x"), F.col("root").alias("x_root"))
     across = (apart.join(rooted, "band").where("x_root != root").select(*pair("x", "node")).distinct())
-    more = saved(confirmed(likely(across, nodes).select("a", "b"), sets), "dedup-more")
+    more = saved(confirmed(likely(across, nodes), sets), "dedup-more")
     return components(links.union(more)) if more.take(1) else roots
 
 
