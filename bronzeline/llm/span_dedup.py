@@ -66,8 +66,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     spanned = saved(keyed.mapInArrow(hashed, "doc_id long, text_key long, spans array<long>, sizes array<int>"), "span-hashes")
     places = spanned.select("doc_id", "text_key", "sizes", F.posexplode("spans").alias("at", "span"))
-    repeated = (places.groupBy("span").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "at")).alias("first"))
-                .where("n > 1").select("span", "first"))
+    # Written first, so that the join with it may split the places of a very common span over many tasks.
+    repeated = saved(places.groupBy("span").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "at")).alias("first"))
+                     .where("n > 1").select("span", "first"), "span-repeated")
     covered = (places.select("doc_id", "text_key", "at", F.get("sizes", "at").alias("size"), "span").join(repeated, "span")
                .where(~F.struct("doc_id", "text_key", "at").eqNullSafe(F.col("first")))
                .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
