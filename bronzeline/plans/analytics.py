@@ -165,7 +165,7 @@ def zip_penetration(spark: SparkSession, root: str) -> DataFrame:
                .groupBy("zip_code").agg(F.count(F.lit(1)).alias("customers")))
     pop = population_current(spark, root).select("zip_code", "population")
     out = per_zip.join(pop, "zip_code")
-    per_k = F.when(F.col("population") > 0, 1000 * F.col("customers") / F.col("population"))
+    per_k = F.when(F.col("population") != 0, 1000 * F.col("customers") / F.col("population"))
     return out.select("zip_code", "customers", "population", per_k.alias("per_thousand"))
 
 

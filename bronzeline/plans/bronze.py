@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from bronzeline.functions import folder_value
 from bronzeline.operators.bronze import bronze_types, services_bronze, table_bronze
 from bronzeline.operators.cleaning import check_batch_date, clean_by_spec
 from bronzeline.operators.profiling import distinct_values, preview_rows
 from bronzeline.session import new_dir
 from bronzeline.sources.csv import csv_scan_permissive, csv_scan_typed
+from bronzeline.sinks.snapshots import path_exists
 from bronzeline.sinks.writes import commit_dates, publish_staged, read_table, replace_dates
-from bronzeline.sources.landing import read_landing, read_raw, services_lines, split_services, with_folder
+from bronzeline.sources.landing import read_raw, services_lines, split_services, with_folder
 from bronzeline.specs import (
     ALL_TABLES,
     BOM,
@@ -49,25 +51,19 @@ class LoadResult:
 
 @dataclass
 class FolderPlan:
-    """The batch dates of a services landing, split into loadable and quarantined ones."""
+    """The batch dates of a services landing: the loadable ones, and whether others exist."""
     valid_dates: list[str]
-    invalid_files: list[str]
+    has_invalid: bool
 
 
 def plan_folders(lines: DataFrame) -> FolderPlan:
     """Validate every folder date before anything is written.
 
     Works on the distinct file paths only (one small aggregate), and brings to
-    the driver one row per date folder: the dates and the few files of
-    invalid folders.
+    the driver one row per date folder.
     """
-    files = with_folder(lines.select("file_path").distinct())
-    per_folder = (files.groupBy(INGEST_DATE, "date_valid")
-                  .agg(F.collect_list(F.when(~F.col("date_valid"), F.col("file_path"))).alias("bad"))
-                  .collect())
-    valid = sorted(r[INGEST_DATE] for r in per_folder if r["date_valid"])
-    invalid = sorted(p for r in per_folder if not r["date_valid"] for p in r["bad"])
-    return FolderPlan(valid, invalid)
+    folders = with_folder(lines.select("file_path").distinct()).select(INGEST_DATE, "date_valid").distinct().collect()
+    return FolderPlan(sorted(r[0] for r in folders if r["date_valid"]), any(not r["date_valid"] for r in folders))
 
 
 def failing_headers(lines: DataFrame) -> None:
@@ -79,51 +75,52 @@ def failing_headers(lines: DataFrame) -> None:
         raise ValueError(f"strict header check failed for {[r['file_path'] for r in bad]}")
 
 
-def invalid_date_lines(lines: DataFrame, invalid_files: list[str] | None = None) -> DataFrame:
+def invalid_date_lines(lines: DataFrame) -> DataFrame:
     """Every line (header included) of files whose folder value is not a real date."""
-    if invalid_files is not None:
-        lines = lines.where(F.col("file_path").isin(invalid_files))
     return (with_folder(lines).where(~F.col("date_valid"))
             .select("file_path", F.col(INGEST_DATE).alias("folder_value"), "line_no", "line"))
 
 
+def quarantine_invalid_dates(spark: SparkSession, lines: DataFrame, target: str) -> None:
+    """Append the lines of invalid folders to the quarantine table, each file once."""
+    found = invalid_date_lines(lines)
+    if path_exists(spark, target):
+        known = read_table(spark, target, QUARANTINE_DDL).select("file_path").distinct()
+        found = found.join(known, "file_path", "left_anti")
+    found.write.mode("append").parquet(target)
+
+
 def load_services(spark: SparkSession, root: str, target: str | None = None,
                   quarantine: str | None = None, dates: list[str] | None = None,
-                  mode: str = "append", plan: FolderPlan | None = None,
-                  strict_header: bool = False) -> LoadResult:
+                  mode: str = "append", strict_header: bool = False) -> LoadResult:
     """Load delivered services files into bronze services, one folder per batch date.
 
     Folder dates are validated first; lines of invalid folders go to the
-    quarantine table and nothing of them reaches bronze.  Lines are split by
+    quarantine table, once, and nothing of them reaches bronze.  Lines are split by
     position, cleaned, renamed and stamped with their folder date; malformed
     lines are kept with their raw text in ``_corrupt``.  ``dates`` restricts
-    the load to those batch dates; ``mode="overwrite"`` replaces exactly the
-    loaded dates instead of appending.  A caller that already validated the
-    folders passes its ``plan``; the quarantine is then its own business.
-    With ``strict_header`` the load fails before writing when any delivered
-    file's header is not exactly the expected 29 names.
+    the load to those batch dates, which must be real dates, and leaves the quarantine alone;
+    ``mode="overwrite"`` replaces exactly the loaded dates instead of appending.
+    With ``strict_header`` the load fails before writing when a file of the
+    loaded dates has another header than the expected 29 names.  A landing without
+    loadable files gives an empty table.
     """
     target = target or f"{new_dir(spark, 'bronze')}/services"
-    if strict_header:
-        failing_headers(read_landing(spark, root, SERVICES.landing))
+    load = None if dates is None else sorted({check_batch_date(d) for d in dates})
     lines = services_lines(spark, root)
-    planned = plan is not None
-    plan = plan or plan_folders(read_landing(spark, root, SERVICES.landing))
     result = LoadResult("services", target)
-    if plan.invalid_files and not planned:
-        result.quarantine = quarantine or f"{target}_invalid_dates"
-        invalid_date_lines(lines, plan.invalid_files).write.mode("append").parquet(result.quarantine)
-    load = plan.valid_dates if dates is None else [check_batch_date(d) for d in dates
-                                                   if d in set(plan.valid_dates)]
-    bronze = services_bronze(split_services(lines))
-    if dates is not None:
-        bronze = bronze.where(F.col(INGEST_DATE).isin(load))
-    if load:
-        spread = ["customer_id", "quarter"]
-        if mode == "overwrite":
-            result.rows_written = replace_dates(bronze, target, load, spread_by=spread)
-        else:
-            result.rows_written = commit_dates(bronze, target, load, spread_by=spread)
+    if load is None:
+        plan = plan_folders(lines)
+        load = plan.valid_dates
+        if plan.has_invalid:
+            result.quarantine = quarantine or f"{target}_invalid_dates"
+            quarantine_invalid_dates(spark, lines, result.quarantine)
+    loaded = lines.where(folder_value("file_path").isin(load))
+    if strict_header:
+        failing_headers(loaded)
+    bronze = services_bronze(split_services(loaded))
+    write = replace_dates if mode == "overwrite" else commit_dates
+    result.rows_written = write(bronze, target, load)
     return result
 
 
@@ -174,7 +171,7 @@ def load_table(spark: SparkSession, root: str, table: TableSpec, target: str | N
     target = target or f"{new_dir(spark, 'bronze')}/{table.name}"
     raw = read_raw(spark, root, table)
     dates = sorted(r[0] for r in raw.select(INGEST_DATE).distinct().collect())
-    counts = commit_dates(table_bronze(raw, table), target, dates, spread_by=[table.columns[0].bronze])
+    counts = commit_dates(table_bronze(raw, table), target, dates)
     return LoadResult(table.name, target, counts)
 
 

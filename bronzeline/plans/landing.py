@@ -73,16 +73,20 @@ def typed_services_scan(spark: SparkSession, root: str) -> DataFrame:
     return rec.select(*out, INGEST_DATE)
 
 
-def landing_scan_one_date(spark: SparkSession, root: str, batch_date: str = "2024-07-15") -> DataFrame:
-    """One batch date's services records as raw text fields, with the folder date as a column."""
-    lines = services_lines(spark, root).where(F.col("file_path").contains(f"ingest_date={batch_date}/"))
+def landing_scan_one_date(spark: SparkSession, root: str, batch_date: str = "2024-07-15",
+                          folder: str = "raw/telco/services") -> DataFrame:
+    """One batch date's services records as raw text fields, with the folder date as a column.
+
+    The path prefix reaches the scan, which skips the row groups of other folders.
+    """
+    lines = services_lines(spark, root).where(F.col("file_path").startswith(f"{folder}/{INGEST_DATE}={batch_date}/"))
     rec = split_services(lines).where(F.col(INGEST_DATE) == F.lit(batch_date))
     return rec.select(*RAW_TEXT_COLUMNS, INGEST_DATE)
 
 
 def landing_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """One row per delivered services file: folder date, its validity, data lines and header checks."""
-    lines = services_lines(spark, root, spread=False)
+    lines = services_lines(spark, root)
     per_file = lines.groupBy("file_path").agg(
         F.count_if(F.col("line_no") > 1).alias("data_lines"),
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("_header"))
@@ -101,7 +105,7 @@ def landing_file_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def corrupt_lines(spark: SparkSession, root: str) -> DataFrame:
     """Data lines of every folder whose field count is not 29 (a quoted ';' does not split)."""
-    data = services_lines(spark, root, spread=False).where(F.col("line_no") > 1)
+    data = services_lines(spark, root).where(F.col("line_no") > 1)
     return (data.withColumn("field_count", rules.csv_field_count("line"))
             .where(F.col("field_count") != SERVICES_FIELDS)
             .select("file_path", "line_no", "line", "field_count"))
@@ -117,13 +121,13 @@ def corrupt_line_quarantine(spark: SparkSession, root: str, target: str | None =
 def invalid_date_quarantine(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Set aside every line of files whose folder value is not a real date, and return them."""
     target = target or new_dir(spark, "services_invalid_dates")
-    invalid_date_lines(services_lines(spark, root, spread=False)).write.mode("append").parquet(target)
+    invalid_date_lines(services_lines(spark, root)).write.mode("append").parquet(target)
     return read_table(spark, target, QUARANTINE_DDL)
 
 
 def raw_rows_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows per dataset and batch date; services count data lines per folder value."""
-    svc = (with_folder(services_lines(spark, root, spread=False).where(F.col("line_no") > 1))
+    svc = (with_folder(services_lines(spark, root).where(F.col("line_no") > 1))
            .groupBy(INGEST_DATE).agg(F.count(F.lit(1)).alias("rows"))
            .select(F.lit("services").alias("table_name"), INGEST_DATE, "rows"))
     parts = [svc]
@@ -138,7 +142,7 @@ def raw_rows_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Data lines whose exact text occurs at least twice within the same file."""
-    data = services_lines(spark, root, spread=False).where(F.col("line_no") > 1)
+    data = services_lines(spark, root).where(F.col("line_no") > 1)
     return (data.groupBy("file_path", "line")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line_no"))
             .where(F.col("copies") >= 2)
@@ -167,7 +171,7 @@ def resent_file_report(spark: SparkSession, root: str) -> DataFrame:
     The comparison is exact: every line of the file must match the original's
     line at the same line number.
     """
-    lines = services_lines(spark, root, spread=False)
+    lines = services_lines(spark, root)
     fps = with_folder(file_fingerprints(lines)).select("file_path", "lines", "fp1", "fp2",
                                                        F.col(INGEST_DATE).alias("folder"))
     first = fps.groupBy("lines", "fp1", "fp2").agg(
@@ -270,7 +274,7 @@ def integer_parse_failures(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per folder value: validity, raw data lines, bronze rows, malformed rows, files and header-only files."""
-    lines = services_lines(spark, root, spread=False)
+    lines = services_lines(spark, root)
     per_file = lines.groupBy("file_path").agg(
         F.count_if(F.col("line_no") > 1).alias("data"),
         F.count_if((F.col("line_no") > 1) &
@@ -313,7 +317,7 @@ def services_bind_by_header(spark: SparkSession, root: str) -> DataFrame:
     has one row per file and is joined on ``file_path``.
     """
     lines = services_lines(spark, root)
-    headers = (services_lines(spark, root, spread=False).where(F.col("line_no") == 1)
+    headers = (services_lines(spark, root).where(F.col("line_no") == 1)
                .select("file_path", F.regexp_replace(F.col("line"), f"^{BOM}", "").alias("h"))
                .select("file_path", F.transform(F.split("h", ";", -1), lambda x: F.when(
                    x == CUSTOMER_ID_ALIAS, F.lit(SERVICES.columns[0].raw)).otherwise(x)).alias("names"))
@@ -340,7 +344,7 @@ def services_bind_by_header(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_services_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Data lines of the raw services landing, every folder and file, headers excluded."""
-    return row_count(services_lines(spark, root, spread=False).where(F.col("line_no") > 1))
+    return row_count(services_lines(spark, root).where(F.col("line_no") > 1))
 
 
 def status_label_conflicts(spark: SparkSession, root: str) -> DataFrame:

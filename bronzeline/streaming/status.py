@@ -1,12 +1,10 @@
 """Keep the current status table up to date while status rows stream in.
 
-The stream groups rows by (trimmed customer id, trimmed upper-cased quarter)
-and keeps the winner of each key in Spark's state store with
-``max(struct(ingest_date, raw fields, row))``: the same rule as the batch
-current table, so the arrival order never matters and re-applying a row
-changes nothing.  In update mode each micro-batch emits only the keys it
-changed; they are merged into the stored table with
-:func:`bronzeline.sinks.merge.upsert_by_key`, rewriting only touched key buckets.
+Each micro-batch is reduced to the winner of each (trimmed customer id, trimmed
+upper-cased quarter) by ``max(struct(ingest_date, raw fields, row))``, then merged
+into the stored table with :func:`bronzeline.sinks.merge.upsert_by_key`, which judges
+stored and new rows by the same rule.  So the arrival order never matters,
+re-applying a batch changes nothing, and the stream keeps no state of its own.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bronzeline.functions import rules
 from bronzeline.operators.cleaning import clean_by_spec
 from bronzeline.operators.latest import text_struct
-from bronzeline.sinks.merge import upsert_by_key
+from bronzeline.sinks.merge import read_keyed, upsert_by_key
 from bronzeline.specs import INGEST_DATE, STATUS
 
 RAW_COLUMNS = STATUS.bronze_names + [INGEST_DATE]
@@ -34,7 +32,7 @@ def keyed_status(raw: DataFrame) -> DataFrame:
 
 
 def winners(keyed: DataFrame) -> DataFrame:
-    """One row per key: the greatest (ingest_date, raw fields); works on batches and streams alike."""
+    """One row per key: the greatest (ingest_date, raw fields); the same rule as the batch current table."""
     payload = [c for c in RAW_COLUMNS if c not in ("customer_id", "quarter")]
     pick = F.max(F.struct(F.col(INGEST_DATE).alias("o0"), F.col("_raw").alias("o1"),
                           F.struct(*payload, "_raw").alias("row")))
@@ -55,16 +53,16 @@ def status_upsert_stream(spark: SparkSession, landing: str, table: str, checkpoi
     reader = spark.readStream.schema(RAW_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    current = winners(keyed_status(reader.load(landing)))
+    rows = keyed_status(reader.load(landing))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, table, batch)
+        merge_into(spark, table, winners(batch))
 
-    w = current.writeStream.option("checkpointLocation", checkpoint).outputMode("update").foreachBatch(merge)
+    w = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
 def read_current_status(spark: SparkSession, table: str) -> DataFrame:
     """The stored current status table in its bronze columns."""
-    return spark.read.parquet(table).select(*RAW_COLUMNS)
+    return read_keyed(spark, table, RAW_COLUMNS)

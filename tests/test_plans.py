@@ -37,11 +37,8 @@ def test_dated_read_prunes_partitions(spark, small):
     assert "PartitionFilters" in plan and "2024-07-01" in plan
 
 
-def test_small_input_is_spread_once_by_file(spark, small):
-    plan = _plan(services_lines(spark, small))
-    assert plan.count("Exchange") <= 1
-    if "Exchange" in plan:
-        assert "rangepartitioning(file_path" in plan
+def test_services_lines_are_read_without_a_shuffle(spark, small):
+    assert "Exchange" not in _plan(services_lines(spark, small))
 
 
 def test_current_rows_combine_before_the_shuffle(spark, small):
