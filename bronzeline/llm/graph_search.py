@@ -162,8 +162,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                                      "node": g["node"].to_numpy()[top[there]], "score": scores[there]}))
         return pd.concat(out)
 
-    found = (asked.groupBy("block", "shard").cogroup(graph.withColumn("block", every(blocks)).groupBy("block", "shard"))
-             .applyInPandas(search, "row long, query_id long, node long, score double"))
+    found = saved(asked.groupBy("block", "shard").cogroup(graph.withColumn("block", every(blocks)).groupBy("block", "shard"))
+                  .applyInPandas(search, "row long, query_id long, node long, score double"), "graph-found")
     best = Window.partitionBy("row").orderBy(F.desc("score"), "node")
     found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")
     copies = nodes.select("node", F.explode("copies").alias("copy"))

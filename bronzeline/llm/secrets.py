@@ -32,7 +32,7 @@ CLASSES = (
 #: Strings that look random but are no secrets: placeholders, runs of the alphabet, paths and dashed words.
 ALLOWED = re.compile(r"example|placeholder|changeme|your[_-]|x{6}|0123456789|abcdefgh|^[A-Za-z]+([-_/+=]+[A-Za-z]+)*[-_/+=]*$"
                      r"|^[0-9]+$", re.IGNORECASE)
-_PART = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
+_PART = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 2)]
 
 
 def random_spans(string: str, least: float) -> Iterator[tuple[int, int]]:

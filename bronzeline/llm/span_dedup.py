@@ -14,6 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from .near_dedup import mixed
 from .storage import saved, table
@@ -91,8 +92,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*rest).alias("doc"), F.col("doc_id").alias("of_id"), F.xxhash64("text").alias("of_text"), "text")
     joined = (rows.join(covered, F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_text") == F.col("key")), "left")
               .select("doc", "text", F.col("repeats.at").alias("starts"), F.col("repeats.size").alias("sizes")))
-    schema = joined.select("doc", F.lit(0).cast("long").alias("n_sentences"), F.lit(0).cast("long").alias("n_removed"),
-                           F.lit("").cast("string").alias("left_text")).schema
+    schema = StructType([joined.schema["doc"], StructField("n_sentences", LongType()), StructField("n_removed", LongType()),
+                         StructField("left_text", StringType())])
     return joined.mapInArrow(cleaned, schema).select("doc.*", "n_sentences", "n_removed", F.col("left_text").alias("text"))
 
 

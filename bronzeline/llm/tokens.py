@@ -14,7 +14,7 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 REMEMBERED = 400_000
 
 

@@ -86,7 +86,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         return pd.concat(found)
 
     block = ("query_block", "row_block")
-    found = queries.groupBy(*block).cogroup(others.groupBy(*block)).applyInPandas(search, RESULT)
+    found = saved(queries.groupBy(*block).cogroup(others.groupBy(*block)).applyInPandas(search, RESULT), "search-found")
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
