@@ -7,7 +7,7 @@ sketch: the bits in which two sketches differ tell their similarity, which is pr
 where it is high.  Only pairs that it does not rule out are compared on full sets.
 
 No group is expanded into all its pairs.  First every node meets one leader of each
-band key, and those it shares most keys with are confirmed.  Then only nodes that share a
+band key, and the nearest by sketch are confirmed.  Then only nodes that share a
 band key but not yet a component are compared, so no link between components is lost.
 """
 
@@ -18,7 +18,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import components
@@ -30,7 +30,8 @@ PERCENT = 75
 HASHES, BAND_ROWS, BANDS, SKETCH_BITS = 256, 7, 64, 1024
 #: Sketches that differ in more bits mean a similarity under 0.55, over five standard errors below the threshold.
 MOST_BITS = int(SKETCH_BITS / 2 * (1 - math.exp(-4 * HASHES * (1 - 0.55) / SKETCH_BITS)))
-FIRST_LEADERS = 3
+#: Leaders that a node meets at first, and how many of the nearest are compared on full sets.
+LEADERS_MET, LEADERS_CONFIRMED = 16, 4
 
 _rng = np.random.default_rng(20240117)
 _A = _rng.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -116,12 +117,19 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
 
 
-def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) that sizes and odd sketches do not rule out, compared in the JVM."""
-    side = lambda of: nodes.select(F.col("node").alias(of), F.col("n_shingles").alias(f"n_{of}"), F.col("sketch").alias(f"s_{of}"))
-    bits = sum((F.bit_count(F.col("s_a")[i].bitwiseXOR(F.col("s_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    sized = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
-    return (pairs.join(side("b"), "b").join(side("a"), "a").where(sized & (bits <= MOST_BITS)).select("a", "b"))
+def differing_bits(x: str, y: str) -> Column:
+    """Number of bits in which two sketch columns differ."""
+    return sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
+def not_ruled_out(a: str, b: str) -> Column:
+    """Whether sizes and odd sketches (n_ and s_ columns) leave the similarity of two nodes open."""
+    sized = F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * PERCENT
+    return sized & (differing_bits(f"s_{a}", f"s_{b}") <= MOST_BITS)
+
+
+def sketched(nodes: DataFrame, of: str) -> DataFrame:
+    return nodes.select(F.col("node").alias(of), F.col("n_shingles").alias(f"n_{of}"), F.col("sketch").alias(f"s_{of}"))
 
 
 def text_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -152,19 +160,28 @@ def node_roots(docs: DataFrame, signed: DataFrame) -> DataFrame:
     wanted = members.select("node").distinct()
     sets = saved(text_sets(docs, nodes.join(wanted, "node", "left_semi")), "dedup-sets")
 
-    first = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
+    some = Window.partitionBy("b").orderBy(F.desc("shared"), F.xxhash64("a", "b"))
     met = (members.where("node != leader").groupBy(F.col("leader").alias("a"), F.col("node").alias("b"))
-           .agg(F.count(F.lit(1)).alias("shared")).withColumn("rank", F.row_number().over(first))
-           .where(F.col("rank") <= FIRST_LEADERS).select("a", "b"))
-    links = saved(confirmed(likely(met, nodes), sets), "dedup-links")
+           .agg(F.count(F.lit(1)).alias("shared")).withColumn("rank", F.row_number().over(some))
+           .where(F.col("rank") <= LEADERS_MET).select("a", "b"))
+    nearest = Window.partitionBy("b").orderBy(differing_bits("s_a", "s_b"), "a")
+    met = (met.join(sketched(nodes, "b"), "b").join(sketched(nodes, "a"), "a").where(not_ruled_out("a", "b"))
+           .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= LEADERS_CONFIRMED).select("a", "b"))
+    links = saved(confirmed(met, sets), "dedup-links")
     roots = saved(components(links), "dedup-roots")
 
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     heads = roots.select(F.col("node").alias("leader"), F.col("root").alias("head"))
     rooted = saved(rooted.join(heads, "leader", "left").withColumn("head", F.coalesce("head", "leader")), "dedup-rooted")
-    apart = rooted.where("root != head").select("band", F.col("node").alias("x"), F.col("root").alias("x_root"))
-    across = (apart.join(rooted, "band").where("x_root != root").select(*pair("x", "node")).distinct())
-    more = saved(confirmed(likely(across, nodes), sets), "dedup-more")
+    # Of a band key whose nodes lie in several components, those outside its leader's meet all others.
+    mixed_bands = rooted.where("root != head").select("band").distinct()
+    open_bands = rooted.join(mixed_bands, "band", "left_semi").select("band", "node", "root", "head").withColumn("y", F.col("node"))
+    every = saved(open_bands.join(sketched(nodes, "y"), "y").select("band", "y", "root", "head", "n_y", "s_y"), "dedup-open")
+    apart = every.where("root != head").select("band", *[F.col(c).alias(d) for c, d in (
+        ("y", "x"), ("root", "x_root"), ("n_y", "n_x"), ("s_y", "s_x"))])
+    across = (apart.join(every, (apart["band"] == every["band"]) & (F.col("x_root") != F.col("root")) & not_ruled_out("x", "y"))
+              .select(*pair("x", "y")).distinct())
+    more = saved(confirmed(across, sets), "dedup-more")
     return components(links.union(more)) if more.take(1) else roots
 
 
