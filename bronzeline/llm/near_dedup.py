@@ -6,8 +6,8 @@ are candidates.  All MinHash values of a node also toggle bits of a small bitmap
 sketch: the bits in which two sketches differ tell their similarity, which is precise
 where it is high.  Only pairs that it does not rule out are compared on full sets.
 
-No group is expanded into all its pairs.  First every node meets one leader of each
-band key, and the nearest by sketch are confirmed.  Then only nodes that share a
+No group is expanded into all its pairs.  In a few rounds every node meets one leader of
+each band key, and the nearest by sketch are confirmed.  Then only nodes that share a
 band key but not yet a component are compared, so no link between components is lost.
 """
 
@@ -30,8 +30,8 @@ PERCENT = 75
 HASHES, BAND_ROWS, BANDS, SKETCH_BITS = 256, 7, 64, 1024
 #: Sketches that differ in more bits mean a similarity under 0.55, over five standard errors below the threshold.
 MOST_BITS = int(SKETCH_BITS / 2 * (1 - math.exp(-4 * HASHES * (1 - 0.55) / SKETCH_BITS)))
-#: Leaders that a node meets at first, and how many of the nearest are compared on full sets.
-LEADERS_MET, LEADERS_CONFIRMED = 16, 4
+#: Leaders that a node meets in a round, how many of the nearest are compared on full sets, and rounds.
+LEADERS_MET, LEADERS_CONFIRMED, LEADER_ROUNDS = 16, 4, 3
 
 _rng = np.random.default_rng(20240117)
 _A = _rng.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -152,31 +152,32 @@ def node_roots(docs: DataFrame, signed: DataFrame) -> DataFrame:
                   F.first("bands").alias("bands"), F.first("sketch").alias("sketch")))
     nodes = saved(nodes.select("node", "of.*", "n_shingles", "bands", "sketch"), "dedup-nodes")
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    # Another order of the nodes in each band makes for many leaders of a large group.
-    leaders = (banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min_by("node", F.xxhash64("node", "band")).alias("leader"))
-               .where("n > 1").select("band", "leader"))
-    members = saved(banded.join(leaders, "band"), "dedup-members")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    members = saved(banded.join(shared, "band"), "dedup-members")
     pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
     wanted = members.select("node").distinct()
     sets = saved(text_sets(docs, nodes.join(wanted, "node", "left_semi")), "dedup-sets")
 
     some = Window.partitionBy("b").orderBy(F.desc("shared"), F.xxhash64("a", "b"))
-    met = (members.where("node != leader").groupBy(F.col("leader").alias("a"), F.col("node").alias("b"))
-           .agg(F.count(F.lit(1)).alias("shared")).withColumn("rank", F.row_number().over(some))
-           .where(F.col("rank") <= LEADERS_MET).select("a", "b"))
     nearest = Window.partitionBy("b").orderBy(differing_bits("s_a", "s_b"), "a")
-    met = (met.join(sketched(nodes, "b"), "b").join(sketched(nodes, "a"), "a").where(not_ruled_out("a", "b"))
-           .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= LEADERS_CONFIRMED).select("a", "b"))
-    links = saved(confirmed(met, sets), "dedup-links")
-    roots = saved(components(links), "dedup-roots")
-
-    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    heads = roots.select(F.col("node").alias("leader"), F.col("root").alias("head"))
-    rooted = saved(rooted.join(heads, "leader", "left").withColumn("head", F.coalesce("head", "leader")), "dedup-rooted")
-    # Of a band key whose nodes lie in several components, those outside its leader's meet all others.
-    mixed_bands = rooted.where("root != head").select("band").distinct()
-    open_bands = rooted.join(mixed_bands, "band", "left_semi").select("band", "node", "root", "head").withColumn("y", F.col("node"))
+    links, rooted = None, members.withColumn("root", F.col("node"))
+    for turn in range(LEADER_ROUNDS):
+        # Another order of the nodes in each band and round makes for many leaders of a large group.
+        leaders = rooted.groupBy("band").agg(F.min_by(F.struct("node", "root"), F.xxhash64("node", "band", F.lit(turn))).alias("leader"))
+        met = (rooted.join(leaders, "band").where("root != leader.root")
+               .groupBy(F.col("leader.node").alias("a"), F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+               .withColumn("rank", F.row_number().over(some)).where(F.col("rank") <= LEADERS_MET).select("a", "b"))
+        met = (met.join(sketched(nodes, "b"), "b").join(sketched(nodes, "a"), "a").where(not_ruled_out("a", "b"))
+               .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= LEADERS_CONFIRMED).select("a", "b"))
+        found = confirmed(met, sets)
+        links = saved(found if links is None else links.union(found), "dedup-links")
+        roots = saved(components(links), "dedup-roots")
+        rooted = saved(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "dedup-rooted")
+
+    heads = rooted.groupBy("band").agg(F.mode("root").alias("head"), F.min("root").alias("least"), F.max("root").alias("most"))
+    open_bands = rooted.join(heads.where("least != most").select("band", "head"), "band").withColumn("y", F.col("node"))
     every = saved(open_bands.join(sketched(nodes, "y"), "y").select("band", "y", "root", "head", "n_y", "s_y"), "dedup-open")
+    # Of a band key whose nodes lie in several components, those outside the most common one meet all others.
     apart = every.where("root != head").select("band", *[F.col(c).alias(d) for c, d in (
         ("y", "x"), ("root", "x_root"), ("n_y", "n_x"), ("s_y", "s_x"))])
     across = (apart.join(every, (apart["band"] == every["band"]) & (F.col("x_root") != F.col("root")) & not_ruled_out("x", "y"))

@@ -38,7 +38,7 @@ class WordEncoder:
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            word = piece if piece.isascii() else "".join(map(self.letters.__getitem__, piece.encode()))
+            word = piece if piece.isascii() and piece.isprintable() else "".join(map(self.letters.__getitem__, piece.encode()))
             ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], self.dtype).tobytes()
             if len(self.pieces) >= REMEMBERED:
                 self.pieces.clear()
