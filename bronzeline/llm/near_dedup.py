@@ -31,7 +31,7 @@ HASHES, BAND_ROWS, BANDS, SKETCH_BITS = 256, 7, 64, 1024
 #: Sketches that differ in more bits mean a similarity under 0.55, over five standard errors below the threshold.
 MOST_BITS = int(SKETCH_BITS / 2 * (1 - math.exp(-4 * HASHES * (1 - 0.55) / SKETCH_BITS)))
 #: Leaders that a node meets in a round, how many of the nearest are compared on full sets, and rounds.
-LEADERS_MET, LEADERS_CONFIRMED, LEADER_ROUNDS = 16, 4, 3
+LEADERS_MET, LEADERS_CONFIRMED, LEADER_ROUNDS = 16, 4, 2
 
 _rng = np.random.default_rng(20240117)
 _A = _rng.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
