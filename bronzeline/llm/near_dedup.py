@@ -9,6 +9,7 @@ where it is high.  Only pairs that it does not rule out are compared on full set
 No group is expanded into all its pairs.  In a few rounds every node meets one leader of
 each band key, and the nearest by sketch are confirmed.  Then only nodes that share a
 band key but not yet a component are compared, so no link between components is lost.
+These get a larger, finer sketch, which also rules out pairs just below the threshold.
 """
 
 from __future__ import annotations
@@ -28,14 +29,15 @@ SHINGLE = 5
 #: Documents are linked if 100 * intersection >= PERCENT * union.
 PERCENT = 75
 HASHES, BAND_ROWS, BANDS, SKETCH_BITS = 256, 7, 64, 1024
-#: Sketches that differ in more bits mean a similarity under 0.55, over five standard errors below the threshold.
-MOST_BITS = int(SKETCH_BITS / 2 * (1 - math.exp(-4 * HASHES * (1 - 0.55) / SKETCH_BITS)))
+FINE_HASHES, FINE_BITS = 2048, 2048
+#: Least similarity that a sketch of so many bits lets pass, over four standard errors below the threshold.
+LET_PASS = {SKETCH_BITS: (HASHES, 0.55), FINE_BITS: (FINE_HASHES, 0.68)}
 #: Leaders that a node meets in a round, how many of the nearest are compared on full sets, and rounds.
 LEADERS_MET, LEADERS_CONFIRMED, LEADER_ROUNDS = 16, 4, 2
 
 _rng = np.random.default_rng(20240117)
-_A = _rng.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_B = _rng.integers(0, 1 << 32, HASHES, dtype=np.uint32)
+_A = _rng.integers(0, 1 << 31, FINE_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_B = _rng.integers(0, 1 << 32, FINE_HASHES, dtype=np.uint32)
 _PLACES = _rng.integers(0, 1 << 62, SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_OF = np.stack([_rng.choice(HASHES, BAND_ROWS, replace=False) for _ in range(BANDS)])
 _BAND_BY = _rng.integers(0, 1 << 62, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -61,10 +63,11 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(mixed(total))
 
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(HASHES, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(short), 256):
-        np.minimum(least, (short[i:i + 256, None] * _A + _B).min(axis=0), out=least)
+def min_hashes(shingles: np.ndarray, hashes: int = HASHES) -> np.ndarray:
+    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(hashes, 0xFFFFFFFF, np.uint32)
+    a, b, step = _A[:hashes], _B[:hashes], (1 << 16) // hashes
+    for i in range(0, len(short), step):
+        np.minimum(least, (short[i:i + step, None] * a + b).min(axis=0), out=least)
     return least
 
 
@@ -72,10 +75,10 @@ def band_keys(least: np.ndarray) -> np.ndarray:
     return mixed((least[_BAND_OF].astype(np.uint64) * _BAND_BY).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def odd_sketch(least: np.ndarray) -> np.ndarray:
+def odd_sketch(least: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
     """Bits set by an odd number of (hash function, value) pairs."""
-    at = mixed(least.astype(np.uint64) | np.arange(HASHES, dtype=np.uint64) << np.uint64(32)) % np.uint64(SKETCH_BITS)
-    odd = np.bincount(at.astype(np.int64), minlength=SKETCH_BITS) & 1
+    at = mixed(least.astype(np.uint64) | np.arange(len(least), dtype=np.uint64) << np.uint64(32)) % np.uint64(bits)
+    odd = np.bincount(at.astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -117,21 +120,41 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
 
 
-def differing_bits(x: str, y: str) -> Column:
+def differing_bits(x: str, y: str, bits: int = SKETCH_BITS) -> Column:
     """Number of bits in which two sketch columns differ."""
-    return sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(bits // 64)), F.lit(0))
 
 
-def not_ruled_out(a: str, b: str) -> Column:
+def most_bits(bits: int) -> int:
+    """In how many bits sketches are expected to differ at the least similarity that they let pass."""
+    hashes, similarity = LET_PASS[bits]
+    return int(bits / 2 * (1 - math.exp(-4 * hashes * (1 - similarity) / bits)))
+
+
+def not_ruled_out(a: str, b: str, bits: int = SKETCH_BITS) -> Column:
     """Whether sizes and odd sketches (n_ and s_ columns) leave the similarity of two nodes open."""
     sized = F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * PERCENT
-    return sized & (differing_bits(f"s_{a}", f"s_{b}") <= MOST_BITS)
+    return sized & (differing_bits(f"s_{a}", f"s_{b}", bits) <= most_bits(bits))
 
 
 def sketched(nodes: DataFrame, of: str) -> DataFrame:
     return nodes.select(F.col("node").alias(of), F.col("n_shingles").alias(f"n_{of}"), F.col("sketch").alias(f"s_{of}"))
 
 
+def finely_sketched(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``nodes`` (node, bands) with their set sizes and finer odd sketches: y, n_y, s_y and bands_y."""
+    def run(batches):
+        for b in batches:
+            shingles = [np.frombuffer(s, np.uint64) for s in b["shingles"].to_pylist()]
+            yield pa.RecordBatch.from_pydict(
+                {"y": b["node"], "n_y": pa.array([len(s) for s in shingles], pa.int64()), "s_y": pa.array(
+                    [odd_sketch(min_hashes(s, FINE_HASHES), FINE_BITS) for s in shingles], pa.list_(pa.int64())),
+                 "bands_y": b["bands"]})
+
+    return nodes.join(sets, "node").select("node", "bands", "shingles").mapInArrow(
+        run, "y long, n_y long, s_y array<long>, bands_y array<long>")
+
+
 def text_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The full shingle set of each of ``nodes`` (node, doc_id, text_key), from its document's text."""
     def run(batches):
@@ -154,7 +177,6 @@ def node_roots(docs: DataFrame, signed: DataFrame) -> DataFrame:
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = saved(banded.join(shared, "band"), "dedup-members")
-    pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
     wanted = members.select("node").distinct()
     sets = saved(text_sets(docs, nodes.join(wanted, "node", "left_semi")), "dedup-sets")
 
@@ -175,14 +197,17 @@ def node_roots(docs: DataFrame, signed: DataFrame) -> DataFrame:
         rooted = saved(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "dedup-rooted")
 
     heads = rooted.groupBy("band").agg(F.mode("root").alias("head"), F.min("root").alias("least"), F.max("root").alias("most"))
-    open_bands = rooted.join(heads.where("least != most").select("band", "head"), "band").withColumn("y", F.col("node"))
-    every = saved(open_bands.join(sketched(nodes, "y"), "y").select("band", "y", "root", "head", "n_y", "s_y"), "dedup-open")
+    open_bands = saved(rooted.join(heads.where("least != most").select("band", "head"), "band"), "dedup-open")
+    fine = saved(finely_sketched(open_bands.groupBy("node").agg(F.collect_set("band").alias("bands")), sets), "dedup-fine")
+    every = open_bands.withColumnRenamed("node", "y").join(fine, "y")
     # Of a band key whose nodes lie in several components, those outside the most common one meet all others.
-    apart = every.where("root != head").select("band", *[F.col(c).alias(d) for c, d in (
-        ("y", "x"), ("root", "x_root"), ("n_y", "n_x"), ("s_y", "s_x"))])
-    across = (apart.join(every, (apart["band"] == every["band"]) & (F.col("x_root") != F.col("root")) & not_ruled_out("x", "y"))
-              .select(*pair("x", "y")).distinct())
-    more = saved(confirmed(across, sets), "dedup-more")
+    apart = every.where("root != head").select(F.col("band").alias("x_band"), F.col("root").alias("x_root"), *[
+        F.col(f"{c}y").alias(f"{c}x") for c in ("", "n_", "s_", "bands_")])
+    # A pair comes from the least band key that both share, and once where both are outside.
+    once = (F.col("band") == F.array_min(F.array_intersect("bands_x", "bands_y"))) & ((F.col("root") == F.col("head")) | (F.col("x") < F.col("y")))
+    across = apart.join(every, (F.col("x_band") == F.col("band")) & (F.col("x_root") != F.col("root"))
+                        & not_ruled_out("x", "y", FINE_BITS) & once).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    more = saved(confirmed(saved(across, "dedup-across"), sets), "dedup-more")
     return components(links.union(more)) if more.take(1) else roots
 
 
