@@ -211,6 +211,14 @@ def node_roots(docs: DataFrame, signed: DataFrame) -> DataFrame:
     return components(links.union(more)) if more.take(1) else roots
 
 
+def with_roots(docs: DataFrame) -> DataFrame:
+    """Per row of ``docs``: doc_id, text_key, n_shingles and root, which linked rows share (NULL without words)."""
+    signed = saved(signatures(docs), "dedup-signatures")
+    roots = node_roots(docs, signed)
+    return saved(signed.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left")
+                 .withColumn("root", F.coalesce("root", "node")).drop("node"), "dedup-grouped")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, text_key, n_shingles, root, component_id and kept.
 
@@ -218,12 +226,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ``kept`` marks the row that has it.  NULL, empty and blank texts are linked with nothing and kept.
     Equal texts under one id are kept or dropped alike; a NULL id counts as larger than any other.
     """
-    signed = saved(signatures(docs), "dedup-signatures")
-    roots = node_roots(docs, signed)
-    grouped = (signed.select("doc_id", "text_key", "n_shingles", "node").join(roots, "node", "left")
-               .withColumn("root", F.coalesce("root", "node")))
-    grouped = saved(grouped, "dedup-grouped")
-    least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    grouped = with_roots(docs)
+    # Written first, so that the join with it may split the rows of a very large component.
+    least = saved(grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least")), "dedup-least")
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return (grouped.join(least, "root", "left").withColumn("component_id", component)
             .select("doc_id", "text_key", "n_shingles", "root", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
@@ -232,8 +237,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: one row of each group stays, with all its columns."""
     alone = F.when(F.col("root").isNull(), F.struct("doc_id", "text_key"))
-    kept = saved(near_duplicates(docs).where("kept").groupBy("root", alone.alias("alone")).agg(
-        F.min(F.struct("doc_id", "text_key")).alias("of")).select("of.*"), "dedup-kept")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
+    kept = saved(with_roots(docs).groupBy("root", alone.alias("alone")).agg(first.alias("of"))
+                 .select("of.doc_id", "of.text_key"), "dedup-kept")
     of = kept.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
     keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("of_id"), F.xxhash64("text").alias("of_text"))
     return (keyed.join(of, F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_text") == F.col("key")))
