@@ -51,7 +51,7 @@ def _rate_by(df: DataFrame, group: str) -> DataFrame:
             .withColumn("churn_rate", F.col("churned") / F.col("customers")))
 
 
-def _latest_with_churn(spark: SparkSession, root: str) -> DataFrame:
+def latest_with_churn(spark: SparkSession, root: str) -> DataFrame:
     latest = latest_quarter_rows(services_current_by_quarter(spark, root))
     return _with_churn(latest, churned_customers(status_current_by_quarter(spark, root)))
 
@@ -66,13 +66,13 @@ def churn_rate_by_quarter(spark: SparkSession, root: str) -> DataFrame:
 
 def churn_rate_by_contract(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate per contract (trimmed, lower-cased) of each customer's latest quarter."""
-    df = _latest_with_churn(spark, root).withColumn("contract", rules.normalised_text("contract"))
+    df = latest_with_churn(spark, root).withColumn("contract", rules.normalised_text("contract"))
     return _rate_by(df, "contract")
 
 
 def churn_rate_by_internet_type(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate per internet type (trimmed, lower-cased) of each customer's latest quarter."""
-    df = _latest_with_churn(spark, root).withColumn("internet_type", rules.normalised_text("internet_type"))
+    df = latest_with_churn(spark, root).withColumn("internet_type", rules.normalised_text("internet_type"))
     return _rate_by(df, "internet_type")
 
 
@@ -80,7 +80,7 @@ def churn_by_tenure_band(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate per twelve-month tenure band (1, 13, 25, ...) of each customer's latest quarter."""
     t = F.col("tenure_in_months")
     band = F.when(t > 0, (F.floor((t - 1) / 12) * 12 + 1).cast("int"))
-    return _rate_by(_latest_with_churn(spark, root).withColumn("band", band), "band")
+    return _rate_by(latest_with_churn(spark, root).withColumn("band", band), "band")
 
 
 def churn_by_age_group(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +236,7 @@ def service_adoption_by_quarter(spark: SparkSession, root: str) -> DataFrame:
 
 def referral_summary(spark: SparkSession, root: str) -> DataFrame:
     """Referrals of churned and retained customers, from each customer's latest quarter."""
-    df = _latest_with_churn(spark, root).withColumn("referrals", F.col("number_of_referrals"))
+    df = latest_with_churn(spark, root).withColumn("referrals", F.col("number_of_referrals"))
     return df.groupBy("churned").agg(F.count(F.lit(1)).alias("customers"),
                                      F.count_if(F.col("referrals") > 0).alias("with_referrals"),
                                      F.avg("referrals").alias("mean_referrals"))

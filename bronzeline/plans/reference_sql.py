@@ -614,7 +614,101 @@ SELECT {_clean_cols(SERVICES)}, ingest_date, CASE WHEN nf IS DISTINCT FROM nh TH
 
 
 # Job name -> reference SQL, for every job whose result the SQL states exactly.
+GOLD_CHURN_CUBE_SQL = _with(SERVICES_RECORDS_CTE, SERVICES_CURRENT_CTE, STATUS_CURRENT_CTE, LOCATIONS_CURRENT_CTE) + """,
+base AS (
+  SELECT s.customer_id, s.quarter, lower(trim(s.contract, ' ')) AS contract,
+         lower(trim(s.internet_type, ' ')) AS internet_type, lower(trim(l.state, ' ')) AS state,
+         s.monthly_charge, t.churn_value
+  FROM services_current s
+  LEFT JOIN status_current t ON t.customer_id = s.customer_id AND t.quarter = s.quarter
+  LEFT JOIN locations_current l ON l.customer_id = s.customer_id
+)
+SELECT concat_ws(',', CASE WHEN grouping(quarter) = 0 THEN 'quarter' END,
+                 CASE WHEN grouping(contract) = 0 THEN 'contract' END,
+                 CASE WHEN grouping(internet_type) = 0 THEN 'internet_type' END,
+                 CASE WHEN grouping(state) = 0 THEN 'state' END) AS grouped_by,
+       quarter, contract, internet_type, state, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) FILTER (WHERE churn_value = 1) AS churned,
+       count(DISTINCT customer_id) FILTER (WHERE churn_value = 1) / count(DISTINCT customer_id) AS churn_rate,
+       sum(coalesce(monthly_charge, 0)) AS charges
+FROM base GROUP BY CUBE (quarter, contract, internet_type, state) HAVING count(*) > 0"""
+
+_CUSTOMERS_CTE = _with(SERVICES_RECORDS_CTE, SERVICES_CURRENT_CTE, STATUS_CURRENT_CTE, CHURNED_CTE, LATEST_QUARTER_CTE) + """,
+customers AS (
+  SELECT l.*, coalesce(c.churned, false) AS has_churned
+  FROM latest_quarter l LEFT JOIN churned c ON c.customer_id = l.customer_id
+)"""
+
+CHURN_SURVIVAL_CURVE_SQL = _CUSTOMERS_CTE + """,
+months AS (
+  SELECT lower(trim(contract, ' ')) AS contract, tenure_in_months AS tenure,
+         count(*) FILTER (WHERE has_churned) AS churned, count(*) FILTER (WHERE NOT has_churned) AS censored
+  FROM customers WHERE tenure_in_months >= 1 GROUP BY 1, 2
+),
+risks AS (
+  SELECT m.*, (SELECT sum(o.churned + o.censored) FROM months o
+               WHERE o.contract IS NOT DISTINCT FROM m.contract AND o.tenure >= m.tenure) AS at_risk
+  FROM months m
+)
+SELECT contract, tenure, at_risk, churned, censored,
+       (SELECT product(1 - o.churned / o.at_risk) FROM risks o
+        WHERE o.contract IS NOT DISTINCT FROM r.contract AND o.tenure <= r.tenure) AS survival
+FROM risks r"""
+
+#: Add-on services, in alphabetical order.
+_ADDONS = ["device_protection_plan", "online_backup", "online_security", "premium_tech_support",
+           "streaming_movies", "streaming_music", "streaming_tv", "unlimited_data"]
+
+ADDON_BUNDLES_SQL = _CUSTOMERS_CTE + f""",
+holdings AS (
+  SELECT customer_id, has_churned,
+         list_filter([{", ".join(f"CASE WHEN {c} THEN '{c}' END" for c in _ADDONS)}], lambda x: x IS NOT NULL) AS held
+  FROM customers
+),
+bundles AS (
+  SELECT list_filter([{", ".join(f"CASE WHEN (m // {1 << i}) % 2 = 1 THEN '{c}' END" for i, c in enumerate(_ADDONS))}],
+                     lambda x: x IS NOT NULL) AS bundle
+  FROM range(1, 256) t(m)
+),
+counted AS (
+  SELECT bundle, count(*) AS customers, count(*) FILTER (WHERE has_churned) AS churned,
+         count(*) / (SELECT count(*) FROM customers) AS share
+  FROM holdings JOIN bundles ON list_has_all(held, bundle) GROUP BY bundle
+)
+SELECT array_to_string(bundle, ',') AS addons, len(bundle) AS size, customers, share,
+       share / (SELECT product(s.share) FROM counted s WHERE len(s.bundle) = 1 AND list_has_all(c.bundle, s.bundle)) AS lift,
+       churned, churned / customers AS churn_rate
+FROM counted c WHERE share >= 0.05"""
+
+REVENUE_RESTATEMENTS_SQL = _with(SERVICES_RECORDS_CTE) + """,
+valid AS (
+  SELECT trim(customer_id, ' ') AS customer_id, upper(trim(quarter, ' ')) AS quarter, monthly_charge,
+         ingest_date, file_path, line_no
+  FROM services_bronze WHERE _corrupt IS NULL AND coalesce(trim(customer_id, ' '), '') <> ''
+),
+months AS (
+  SELECT strftime(last_day(CAST(m AS DATE)), '%Y-%m-%d') AS month_end,
+         strftime(CAST(m AS DATE) - 1, '%Y-%m-%d') AS previous_end
+  FROM (SELECT unnest(generate_series(date_trunc('month', CAST(min(ingest_date) AS DATE)),
+                                      CAST(max(ingest_date) AS TIMESTAMP), INTERVAL 1 MONTH)) AS m FROM valid)
+),
+known AS (
+  SELECT * FROM valid JOIN months ON ingest_date <= month_end
+  QUALIFY row_number() OVER (PARTITION BY month_end, customer_id, quarter
+                             ORDER BY ingest_date DESC, file_path DESC, line_no DESC) = 1
+)
+SELECT k.month_end, k.quarter, count(*) AS customers, sum(coalesce(k.monthly_charge, 0)) AS monthly_revenue,
+       count(*) FILTER (WHERE p.customer_id IS NULL) AS added,
+       count(*) FILTER (WHERE p.customer_id IS NOT NULL AND k.monthly_charge IS DISTINCT FROM p.monthly_charge) AS changed
+FROM known k LEFT JOIN known p ON p.month_end = k.previous_end AND p.customer_id = k.customer_id
+                              AND p.quarter IS NOT DISTINCT FROM k.quarter
+GROUP BY k.month_end, k.quarter"""
+
 REFERENCE_SQL = {
+    "gold_churn_cube": GOLD_CHURN_CUBE_SQL,
+    "churn_survival_curve": CHURN_SURVIVAL_CURVE_SQL,
+    "addon_bundles": ADDON_BUNDLES_SQL,
+    "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
     "bronze_services_load": BRONZE_SERVICES_LOAD_SQL,
     "bronze_services_dry_run": BRONZE_SERVICES_DRY_RUN_SQL,
     "bronze_status_load": BRONZE_STATUS_LOAD_SQL,
