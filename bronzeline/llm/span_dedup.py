@@ -1,8 +1,11 @@
 """Remove passages that appeared before, in the same or another document.
 
-A text is cut into sentences and clauses.  From each one on, as many as hold
-LEAST_WORDS words are a span; its hash is looked up over all documents.  Every
-span but the first with its hash is a repeat, and all it covers is removed.
+A text is cut after sentences and clauses, and within long ones: of any CUT_WITHIN words in
+a row, one cut lies before the word with the smallest hash.  So a passage is cut in the
+same places wherever it stands.  The words from each cut to the first that is LEAST_WORDS or more
+away, forwards and backwards, are a span; every passage of 50 words holds a whole one.  Its hash
+is looked up over all documents.  Every span but the first with its hash is a repeat, and all it
+covers is removed.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,56 +25,97 @@ from .storage import saved, table
 
 SENTENCE = re.compile(r"[^.!?,;:\n]*(?:[.!?,;:\n]+\s*|$)")
 LEAST_WORDS = 25
-LEAST_SENTENCES = 2
+#: A passage's first cut, a span and its last cut fit into twice as many words and LEAST_WORDS - 1.
+CUT_WITHIN = 13
+WORD = re.compile(r"\S+")
+#: Letters of scripts written without spaces: each is looked at as a word, but counts as half a one.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+UNSPACED = regex.compile(f"[{_UNSPACED}]")
+UNSPACED_WORD = regex.compile(rf"[{_UNSPACED}]\p{{M}}*|[^\s{_UNSPACED}]+")
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
 
 
 def sentences(text: str | None) -> list[str]:
-    """Pieces of ``text`` that give it back when joined."""
+    """Sentences and clauses of ``text`` that give it back when joined."""
     return [s for s in SENTENCE.findall(text or "") if s]
 
 
+def word_pattern(text: str) -> re.Pattern | regex.Pattern:
+    return WORD if text.isascii() or not UNSPACED.search(text) else UNSPACED_WORD
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     factors = np.full(n + 1, base, np.uint64)
     factors[0] = 1
     return np.cumprod(factors, dtype=np.uint64)
 
 
-def spans(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and number of sentences of the span that begins at each sentence, as far as one fits."""
-    words = [s.lower().split() for s in parts]
-    upto = np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)
-    ends = np.maximum(np.searchsorted(upto, upto[:-1] + LEAST_WORDS), np.arange(len(parts)) + LEAST_SENTENCES)
-    ends = ends[ends <= len(parts)]
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(" ".join(w)) for w in words), np.uint64, len(words))
-    powers, back = _powers(_BASE, len(parts)), _powers(_BACK, len(parts))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:-1], dtype=np.uint64)])
-    first = np.arange(len(ends))
-    return mixed((total[ends] - total[first]) * back[first]).view(np.int64), ends - first
+def cuts(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Before which words a text is cut, its end included; ``sizes`` are the words of its sentences."""
+    edges = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    if sizes.max(initial=0) < CUT_WITHIN:
+        return np.unique(edges)
+    sentence = np.repeat(np.arange(len(sizes)), sizes)
+    back = np.lib.stride_tricks.sliding_window_view(hashes, CUT_WITHIN)[:, ::-1].argmin(axis=1)
+    within = np.flatnonzero(sentence[:len(back)] == sentence[CUT_WITHIN - 1:])
+    return np.unique(np.concatenate([edges, within + CUT_WITHIN - 1 - back[within]]))
+
+
+def spans(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and number of words of every span of ``text``."""
+    parts, pattern = sentences(text), word_pattern(text or "")
+    split = [s.lower().split() if pattern is WORD else [w.lower() for w in pattern.findall(s)] for s in parts]
+    words = [w for of in split for w in of]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    at = cuts(hashes, np.fromiter(map(len, split), np.int64, len(split)))
+    halves = np.full(len(words), 2) if pattern is WORD else np.array([1 if UNSPACED.match(w) else 2 for w in words], np.int64)
+    before = np.concatenate([[0], np.cumsum(halves)])[at]
+    ends = np.searchsorted(before, before + 2 * LEAST_WORDS)
+    starts = np.searchsorted(before, before - 2 * LEAST_WORDS, side="right") - 1
+    on, back = np.flatnonzero(ends < len(at)), np.flatnonzero(starts >= 0)
+    both = np.unique(np.concatenate([on * len(at) + ends[on], starts[back] * len(at) + back]))  # many are found from either end
+    first, end = at[both // len(at)], at[both % len(at)]
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, len(words))[:-1], dtype=np.uint64)])
+    return mixed((total[end] - total[first]) * _powers(_BACK, len(words))[first]).view(np.int64), first, end - first
+
+
+def without(text: str, starts: list[int], sizes: list[int]) -> tuple[str, int]:
+    """``text`` without the words of some spans, and how many sentences lose any."""
+    pattern, left, removed, begin = word_pattern(text), [], 0, 0
+    drop = {i for a, n in zip(starts, sizes) for i in range(a, a + n)}
+    for s in sentences(text):
+        places = [m.start() for m in pattern.finditer(s)]
+        gone = [begin + i in drop for i in range(max(1, len(places)))]  # white space goes with the word after it
+        edges = [0, *places[1:], len(s)]
+        left += [s[a:b] for a, b, g in zip(edges, edges[1:], gone) if not g]
+        removed += any(gone)
+        begin += len(places)
+    return "".join(left), removed
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text, any more columns) with n_sentences, n_removed and the text that is left.
 
-    The first span is the one with the smallest doc_id (NULL before all), then text hash, then place.
+    ``n_removed`` counts the sentences and clauses that lose words.  The first span is the one with the smallest doc_id (NULL before all), then text hash, then place.
     Every row stays; a text that only repeats others becomes empty, NULL and empty texts stay
     as they are.  Rows of equal id and text are one document.
     """
     def hashed(batches):
         for b in batches:
-            found = [spans(sentences(t)) for t in b["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({"doc_id": b["doc_id"], "text_key": b["text_key"],
-                                              "spans": pa.array([h for h, _ in found], pa.list_(pa.int64())),
-                                              "sizes": pa.array([n for _, n in found], pa.list_(pa.int32()))})
+            found = [spans(t) for t in b["text"].to_pylist()]
+            span, at, size = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in range(3))
+            ends = pa.array(np.cumsum([0, *(len(f[0]) for f in found)]), pa.int32())
+            each = pa.StructArray.from_arrays([pa.array(span), pa.array(at, pa.int32()), pa.array(size, pa.int32())], ["span", "at", "size"])
+            yield pa.RecordBatch.from_pydict({"doc_id": b["doc_id"], "text_key": b["text_key"], "spans": pa.ListArray.from_arrays(ends, each)})
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    spanned = saved(keyed.mapInArrow(hashed, "doc_id long, text_key long, spans array<long>, sizes array<int>"), "span-hashes")
-    places = spanned.select("doc_id", "text_key", "sizes", F.posexplode("spans").alias("at", "span"))
+    spanned = saved(keyed.mapInArrow(hashed, "doc_id long, text_key long, spans array<struct<span:long,at:int,size:int>>"), "span-hashes")
+    places = spanned.select("doc_id", "text_key", F.inline("spans"))
     # Written first, so that the join with it may split the places of a very common span over many tasks.
     repeated = saved(places.groupBy("span").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "at")).alias("first"))
                      .where("n > 1").select("span", "first"), "span-repeated")
-    covered = (places.select("doc_id", "text_key", "at", F.get("sizes", "at").alias("size"), "span").join(repeated, "span")
+    covered = (places.join(repeated, "span")
                .where(~F.struct("doc_id", "text_key", "at").eqNullSafe(F.col("first")))
                .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
                .agg(F.collect_set(F.struct("at", "size")).alias("repeats")))
@@ -79,11 +124,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for b in batches:
             texts, counts, removed = [], [], []
             for text, starts, sizes in zip(*(b[c].to_pylist() for c in ("text", "starts", "sizes"))):
-                parts = sentences(text)
-                drop = {i for a, n in zip(starts or (), sizes or ()) for i in range(a, a + n)}
-                texts.append("".join(s for i, s in enumerate(parts) if i not in drop) if drop else text)
-                counts.append(len(parts))
-                removed.append(len(drop))
+                left, n = without(text, starts, sizes) if starts else (text, 0)
+                texts.append(left)
+                counts.append(len(sentences(text)))
+                removed.append(n)
             yield pa.RecordBatch.from_arrays(
                 [b["doc"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.string())],
                 ["doc", "n_sentences", "n_removed", "left_text"])
