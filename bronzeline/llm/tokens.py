@@ -2,7 +2,8 @@
 
 Such a tokenizer drops white space, lower-cases and merges within words only, so
 the ids of a text are those of its words in a row.  Each process remembers the
-words it has met; only new ones go through the merges.
+words it has met; only new ones go through the merges.  Texts that hold one of the
+tokenizer's added tokens, such as an end mark, are left to the tokenizer itself.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.letters = byte_letters()
+        added = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = regex.compile("|".join(added) or r"(?!)", regex.IGNORECASE)
         self.chunks: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -56,6 +59,8 @@ class WordEncoder:
         """The ids of a text, without special tokens; NULL counts as empty."""
         if not text:
             return np.zeros(0, self.dtype)
+        if self.added.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
         if not text.isascii():  # a capital sigma has another lower case at a word's end, but not here
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         known = self.chunks.get
