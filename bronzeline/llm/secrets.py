@@ -24,14 +24,19 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
-#: Character classes: strings to look at, and the least entropy of a window in bits.
-CLASSES = (
-    (re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{20,}(?![0-9A-Fa-f])"), 3.0),
-    (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.9),
-)
-#: Strings that look random but are no secrets: placeholders, runs of the alphabet, paths and dashed words.
-ALLOWED = re.compile(r"example|placeholder|changeme|your[_-]|x{6}|0123456789|abcdefgh|^[A-Za-z]+([-_/+=]+[A-Za-z]+)*[-_/+=]*$"
-                     r"|^[0-9]+$", re.IGNORECASE)
+#: Strings to look at, and what of them a hexadecimal number may be.
+STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+HEXADECIMAL = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{20,}(?![0-9A-Fa-f])")
+#: Least entropy of a window in bits by alphabet; of 1000 windows of random characters, about one has less.
+LEAST_HEX, LEAST_ONE_CASE, LEAST_BOTH_CASES = 2.8, 3.3, 3.55
+#: Parts of a path or an assignment that end a token: placeholders, runs of the alphabet, numbers and words.
+_WORD = r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[A-Za-z](?![A-Za-z0-9]))++"
+PLACEHOLDER = r"(?i:example|placeholder|changeme|your[_-]|x{6}|0123456789|abcdefgh)"
+PLAIN_PART = re.compile(rf"{PLACEHOLDER}|^(?:[A-Z]?[a-z]{{3,}}+|[A-Z]{{4,}}+|[0-9]{{4,}}+)++$"
+                        rf"|^(?:{_WORD}|[0-9]++)(?:[-_]++(?:{_WORD}|[0-9]++))++[-_]*$")
+#: Whole tokens that look random but are no secrets: names with numbers at their ends, and UUIDs.
+PLAIN_TOKEN = re.compile(rf"^[-_/+=]*+(?:{_WORD}[0-9]*+|[0-9]++)(?:[-_/+=]++(?:{_WORD}[0-9]*+|[0-9]++))*+[-_/+=]*$"
+                         r"|^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$")
 _PART = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 2)]
 
 
@@ -57,26 +62,46 @@ def random_spans(string: str, least: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def tokens(string: str) -> Iterator[tuple[int, int]]:
+    """Stretches of ``string`` between its plain parts; a secret may itself hold the signs that part a path."""
+    start = end = -1
+    for m in re.finditer(r"[^/=]+=*", string):
+        if PLAIN_PART.search(m[0].rstrip("=")):
+            if start >= 0:
+                yield start, end
+            start = -1
+        else:
+            start, end = (m.start() if start < 0 else start), m.end()
+    if start >= 0:
+        yield start, end
+
+
+def is_random(token: str) -> bool:
+    """Whether a window of ``token`` has the entropy of random characters of its alphabet."""
+    if len(token) < WINDOW or PLAIN_TOKEN.search(token):
+        return False
+    least = LEAST_ONE_CASE if token in (token.lower(), token.upper()) else LEAST_BOTH_CASES
+    numbers = [m[0] for m in HEXADECIMAL.finditer(token) if not m[0].isdigit()]
+    return any(any(random_spans(s, bits)) for s, bits in [(token, least), *((n, LEAST_HEX) for n in numbers)])
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in ``text`` in code points, by start, then kind as in KINDS.
 
-    The value of an assignment has 8 or more characters.  High-entropy strings are
-    left out where a fixed pattern already covers part of them or ALLOWED matches.
-    NULL and empty texts hold none.
+    The value of an assignment has 8 or more characters.  High-entropy strings are whole
+    tokens, looked for in what the fixed patterns leave.  NULL and empty texts hold none.
     """
     if not text:
         return []
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    fixed, extra = list(found), []
-    for strings, least in CLASSES:
-        for m in strings.finditer(text):
-            if not ALLOWED.search(m[0]):
-                for a, b in random_spans(m[0], least):
-                    a, b = a + m.start(), b + m.start()
-                    if all(b <= s or e <= a for _, s, e in fixed + extra):
-                        extra.append(("entropy", a, b))
+    extra = []
+    for m in STRING.finditer(text):
+        at = m.start()
+        for s, e in [*sorted((s, e) for _, s, e in found if s < m.end() and e > at), (m.end(), m.end())]:
+            extra += [("entropy", at + a, at + b) for a, b in tokens(text[at:max(at, s)]) if is_random(text[at + a:at + b])]
+            at = max(at, e)
     return sorted(found + extra, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
