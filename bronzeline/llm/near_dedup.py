@@ -1,8 +1,8 @@
 """Group near-duplicate documents by MinHash with odd sketches.
 
 A document is the set of its five-word shingles.  Equal sets are one node from the
-start.  MinHash values, taken seven at a time, are the keys of the bands; nodes that share a band key
-are candidates.  All MinHash values of a node also toggle bits of a small bitmap, its odd
+start.  MinHash values, seven for each band and no two bands the same, are the keys of the bands; nodes
+that share a band key are candidates.  MinHash values of a node also toggle bits of a small bitmap, its odd
 sketch: the bits in which two sketches differ tell their similarity, which is precise
 where it is high.  Only pairs that it does not rule out are compared on full sets.
 
@@ -30,6 +30,8 @@ SHINGLE = 5
 PERCENT = 75
 HASHES, BAND_ROWS, BANDS, SKETCH_BITS = 256, 7, 64, 1024
 FINE_HASHES, FINE_BITS = 2048, 2048
+#: With values of their own, bands fail independently: all of them once in about 10,000 pairs at the threshold.
+BAND_HASHES = BANDS * BAND_ROWS
 #: Least similarity that a sketch of so many bits lets pass, over four standard errors below the threshold.
 LET_PASS = {SKETCH_BITS: (HASHES, 0.55), FINE_BITS: (FINE_HASHES, 0.68)}
 #: Leaders that a node meets in a round, how many of the nearest are compared on full sets, and rounds.
@@ -39,7 +41,7 @@ _rng = np.random.default_rng(20240117)
 _A = _rng.integers(0, 1 << 31, FINE_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _B = _rng.integers(0, 1 << 32, FINE_HASHES, dtype=np.uint32)
 _PLACES = _rng.integers(0, 1 << 62, SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND_OF = np.stack([_rng.choice(HASHES, BAND_ROWS, replace=False) for _ in range(BANDS)])
+_BAND_OF = np.arange(BAND_HASHES).reshape(BANDS, BAND_ROWS)
 _BAND_BY = _rng.integers(0, 1 << 62, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -89,12 +91,12 @@ def signatures(docs: DataFrame) -> DataFrame:
             rows = {"n_shingles": [], "node": [], "bands": [], "sketch": []}
             for text in b["text"].to_pylist():
                 shingles = shingle_set(text)
-                least = min_hashes(shingles) if len(shingles) else None
+                least = min_hashes(shingles, BAND_HASHES) if len(shingles) else None
                 rows["n_shingles"].append(len(shingles))
                 rows["node"].append(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64)
                                     if len(shingles) else None)
                 rows["bands"].append(None if least is None else band_keys(least))
-                rows["sketch"].append(None if least is None else odd_sketch(least))
+                rows["sketch"].append(None if least is None else odd_sketch(least[:HASHES]))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": b["doc_id"], "text_key": b["text_key"], "n_shingles": pa.array(rows["n_shingles"], pa.int64()),
