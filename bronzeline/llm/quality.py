@@ -87,13 +87,14 @@ def fit_pairs(x: np.ndarray, good: np.ndarray, seed: int = 0, ridge: float = 1e-
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> RankingModel:
-    """Learn from ``labels`` (doc_id, quality 0 or 1) of at most ``sample`` documents of ``docs``.
+    """Learn from ``labels`` (doc_id, quality 0 or 1) of documents of ``docs``.
 
-    Of rows that share an id, one counts; an id with differing labels counts as bad.
+    The weights come from at most ``sample`` of them, the cut from all.  Of rows that share
+    an id, one counts; an id with differing labels counts as bad.
     """
-    picked = saved(labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
-                   .agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample),
-                   "quality-sample")
+    labelled = (labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
+                .agg(F.min("quality").cast("long").alias("quality")))
+    picked = saved(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), "quality-sample")
 
     def run(batches):
         for b in batches:
@@ -106,7 +107,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ran
             .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("x").alias("x")).orderBy("doc_id").collect())
     if not rows:
         return fit_pairs(np.zeros((0, N_FEATURES)), np.zeros(0, bool))
-    return fit_pairs(np.array([r["x"] for r in rows]), np.array([r["quality"] == 1 for r in rows]))
+    model = fit_pairs(np.array([r["x"] for r in rows]), np.array([r["quality"] == 1 for r in rows]))
+    return with_cut_of_all(model, docs, labelled) if picked.count() >= sample and model.weights.any() else model
+
+
+def with_cut_of_all(model: RankingModel, docs: DataFrame, labelled: DataFrame) -> RankingModel:
+    """``model`` with its cut where as large a share of all ``labelled`` (doc_id, quality) lies below as is bad."""
+    def run(batches):
+        for b in batches:
+            raw = [float(features(t) @ model.weights) for t in b["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"doc_id": b["doc_id"], "quality": b["quality"], "raw": pa.array(raw, pa.float64())})
+
+    scored = saved(docs.select("doc_id", "text").join(labelled, "doc_id").select("doc_id", "text", "quality")
+                   .mapInArrow(run, "doc_id long, quality long, raw double")
+                   .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("raw").alias("raw")), "quality-labelled")
+    bad = 1 - scored.agg(F.avg("quality")).first()[0]
+    return RankingModel(model.weights, scored.agg(F.percentile_approx("raw", bad, 1_000_000)).first()[0])
 
 
 def score_documents(docs: DataFrame, model: RankingModel) -> DataFrame:
