@@ -25,7 +25,7 @@ PHRASES = (
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 )
-#: Opening sentences of license texts and notices, found also when slightly changed.
+#: Paragraphs of license texts and notices, each found by itself and also when slightly changed.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
             "associated documentation files the software to deal in the software without restriction"),
@@ -37,6 +37,57 @@ NOTICES = (
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
             "hereby granted"),
+    ("mit", "including without limitation the rights to use copy modify merge publish distribute sublicense and "
+            "or sell copies of the software and to permit persons to whom the software is furnished to do so"),
+    ("mit", "the above copyright notice and this permission notice shall be included in all copies or "
+            "substantial portions of the software"),
+    ("mit", "the software is provided as is without warranty of any kind express or implied including but not "
+            "limited to the warranties of merchantability fitness for a particular purpose and noninfringement "
+            "in no event shall the authors or copyright holders be liable for any claim damages or other "
+            "liability whether in an action of contract tort or otherwise arising from out of or in connection "
+            "with the software or the use or other dealings in the software"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and "
+            "the following disclaimer"),
+    ("bsd", "redistributions in binary form must reproduce the above copyright notice this list of conditions "
+            "and the following disclaimer in the documentation and or other materials provided with the "
+            "distribution"),
+    ("bsd", "neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+            "or promote products derived from this software without specific prior written permission"),
+    ("bsd", "this software is provided by the copyright holders and contributors as is and any express or "
+            "implied warranties including but not limited to the implied warranties of merchantability and "
+            "fitness for a particular purpose are disclaimed"),
+    ("bsd", "be liable for any direct indirect incidental special exemplary or consequential damages including "
+            "but not limited to procurement of substitute goods or services loss of use data or profits or "
+            "business interruption however caused and on any theory of liability whether in contract strict "
+            "liability or tort including negligence or otherwise arising in any way out of the use of this "
+            "software even if advised of the possibility of such damage"),
+    ("isc", "provided that the above copyright notice and this permission notice appear in all copies"),
+    ("isc", "the software is provided as is and the author disclaims all warranties with regard to this "
+            "software including all implied warranties of merchantability and fitness in no event shall the "
+            "author be liable for any special direct indirect or consequential damages or any damages "
+            "whatsoever resulting from loss of use data or profits whether in an action of contract negligence "
+            "or other tortious action arising out of or in connection with the use or performance of this "
+            "software"),
+    ("apache", "unless required by applicable law or agreed to in writing software distributed under the license "
+               "is distributed on an as is basis without warranties or conditions of any kind either express or "
+               "implied"),
+    ("gpl", "this program is distributed in the hope that it will be useful but without any warranty without "
+            "even the implied warranty of merchantability or fitness for a particular purpose"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+             "lesser general public license as published by the free software foundation"),
+    ("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse "
+            "public license"),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+              "software and accompanying documentation covered by this license"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the "
+             "authors be held liable for any damages arising from the use of this software"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial "
+             "applications and to alter it and redistribute it freely"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "anyone is free to copy modify publish use compile sell or distribute this software either in "
+                  "source code form or as a compiled binary for any purpose commercial or non commercial and by any "
+                  "means"),
 )
 #: Share of a notice's word pairs that a match must hold, and the most words between merged diagonals.
 LEAST_COVER = 0.8
@@ -58,7 +109,7 @@ def word_pairs(of: Column) -> Column:
 
 
 def template_pairs(spark: SparkSession) -> DataFrame:
-    """Every word pair of the templates: a fixed table of a few hundred rows."""
+    """Every word pair of the templates: a fixed table of under a thousand rows."""
     rows = [F.struct(F.lit(i).alias("template"), F.lit(label).alias("label"), F.lit(i < len(PHRASES)).alias("exact"),
                      F.split(F.lit(text), " ").alias("wanted"))
             for i, (label, text) in enumerate((*PHRASES, *NOTICES))]
