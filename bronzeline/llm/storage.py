@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,3 +39,15 @@ def small_side(slim: DataFrame) -> DataFrame:
     A larger one is returned as it is, and Spark shuffles both sides of the join.
     """
     return F.broadcast(slim) if slim.count() <= BROADCAST_ROWS else slim
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks whose ``text`` takes at most ``most`` bytes together, or of a single row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        begin = 0
+        while begin < len(ends):
+            before = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, before + most, side="right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
