@@ -16,15 +16,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from bronzeline.functions import folder_value
 from bronzeline.operators.bronze import bronze_types, services_bronze, table_bronze
-from bronzeline.operators.cleaning import check_batch_date, clean_by_spec
+from bronzeline.operators.cleaning import check_batch_date, clean_by_spec, select_columns
 from bronzeline.operators.profiling import distinct_values, preview_rows
 from bronzeline.session import new_dir
-from bronzeline.sources.csv import csv_scan_permissive, csv_scan_typed
+from bronzeline.sources.csv import csv_scan_directory, csv_scan_permissive, csv_scan_typed
 from bronzeline.sinks.snapshots import path_exists
-from bronzeline.sinks.writes import commit_dates, publish_staged, read_table, replace_dates
+from bronzeline.sinks.writes import bronze_commit, commit_dates, read_table, replace_dates
 from bronzeline.sources.landing import read_raw, services_lines, split_services, with_folder
 from bronzeline.specs import (
-    ALL_TABLES,
     BOM,
     CORRUPT,
     DEMOGRAPHICS,
@@ -179,42 +178,15 @@ def read_bronze(spark: SparkSession, table: TableSpec, target: str) -> DataFrame
     return read_table(spark, target, table.bronze_ddl(with_corrupt=table is SERVICES))
 
 
-def load_all_tables(spark: SparkSession, root: str, target_root: str | None = None) -> list[LoadResult]:
-    """Load all five datasets; publish none of them until every one is written.
-
-    Each table is first written to a staging folder of this run.  Only when all
-    five succeeded are the staged files moved into the bronze tables, so one
-    failed table leaves no other table half-written.
-    """
-    target_root = target_root or new_dir(spark, "bronze")
-    staging = f"{target_root}/_staging/{new_dir(spark, 'run').rsplit('/', 1)[-1]}"
-    staged: list[LoadResult] = []
-    for table in ALL_TABLES:
-        if table is SERVICES:
-            res = load_services(spark, root, f"{staging}/{table.name}",
-                                quarantine=f"{target_root}/services_invalid_dates")
-        else:
-            res = load_table(spark, root, table, f"{staging}/{table.name}")
-        staged.append(res)
-    published = []
-    for res in staged:
-        final = f"{target_root}/{res.table}"
-        if res.rows_written:
-            publish_staged(spark, res.target, final)
-        published.append(LoadResult(res.table, final, res.rows_written, res.quarantine))
-    return published
-
-
-def dry_run(spark: SparkSession, root: str, profile: tuple[str, ...] = ("contract", "internet_type"),
-            n: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Profile the services batch without writing anything.
+def profile_batch(bronze: DataFrame, profile: tuple[str, ...] = ("contract", "internet_type"), n: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Profile services bronze rows without writing them.
 
     Returns (preview of ``n`` rows, report).  The report has rows (section,
     name, value): the row count, one schema row per bronze column and the
     distinct values of each profiled column (NULL as one value).  The count and
     the distinct values come from one grouped aggregate over the batch.
     """
-    bronze = services_bronze(split_services(services_lines(spark, root)))
+    spark = bronze.sparkSession
     grouped = bronze.groupBy(*profile).agg(F.count(F.lit(1)).alias("_n"))
     count = grouped.agg(F.lit("count").alias("section"), F.lit("rows").alias("name"),
                         F.coalesce(F.sum("_n"), F.lit(0)).cast("string").alias("value"))
@@ -228,4 +200,27 @@ def dry_run(spark: SparkSession, root: str, profile: tuple[str, ...] = ("contrac
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return preview_rows(bronze.drop(CORRUPT), n), report
+    return preview_rows(select_columns(bronze, [*SERVICES.bronze_names, INGEST_DATE]), n), report
+
+
+def dry_run(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The profile of all delivered services files, as :func:`profile_batch` returns it."""
+    return profile_batch(services_bronze(split_services(services_lines(spark, root))))
+
+
+def daily_services_job(spark: SparkSession, path: str, ingest_date: str, commit: bool = False, target: str | None = None) -> DataFrame:
+    """Clean one services export (semicolon-separated files with a header) for one batch date.
+
+    With ``commit`` the batch is appended to the bronze table at ``target``, and the report has the rows in the files,
+    the rows written, the target and the date.  Without it nothing is written: ten rows are printed, and the report is that of
+    :func:`profile_batch`.  A date that isn't real fails before anything is read or written.  Committing an export twice doubles its rows.
+    """
+    batch = bronze_services(spark, path, ingest_date, keep_corrupt=True)
+    delivered = csv_scan_directory(spark, path, sep=";").count()
+    if commit:
+        return (bronze_commit(batch, target or f"{new_dir(spark, 'bronze')}/services", ingest_date)
+                .select(F.lit(delivered).alias("rows_delivered"), "*"))
+    preview, report = profile_batch(batch)
+    preview.show(truncate=False)
+    delivered_row = spark.createDataFrame([("count", "delivered", str(delivered))], report.schema)
+    return report.unionByName(delivered_row)

@@ -5,7 +5,6 @@ from bronzeline.sinks.writes import (
     commit_dates,
     commit_report,
     partitioned_append,
-    publish_staged,
     read_table,
     replace_dates,
 )
@@ -15,7 +14,6 @@ __all__ = [
     "commit_dates",
     "commit_report",
     "partitioned_append",
-    "publish_staged",
     "read_table",
     "replace_dates",
 ]

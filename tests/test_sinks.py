@@ -1,4 +1,4 @@
-"""Writes: appends, per-date commit counts, partition replaces, staged publishing, snapshots."""
+"""Writes: appends, per-date commit counts, partition replaces, snapshots."""
 
 from __future__ import annotations
 
@@ -14,7 +14,6 @@ from bronzeline.sinks.writes import (
     bronze_commit,
     commit_dates,
     partitioned_append,
-    publish_staged,
     read_table,
     replace_dates,
 )
@@ -55,15 +54,6 @@ def test_replace_leaves_other_dates(spark):
     assert got == [("c", "2024-01-02"), ("d", "2024-01-02"), ("z", "2024-01-01")]
 
 
-def test_publish_staged_moves_files(spark):
-    staging, target = new_dir(spark, "s"), new_dir(spark, "t")
-    partitioned_append(_batch(spark, "2024-01-01", ["a"]), target)
-    partitioned_append(_batch(spark, "2024-01-01", ["b"]), staging)
-    partitioned_append(_batch(spark, "2024-01-03", ["c"]), staging)
-    publish_staged(spark, staging, target)
-    assert sorted(r[0] for r in read_table(spark, target, DDL).collect()) == ["a", "b", "c"]
-
-
 def test_snapshots_publish_and_rewrite(spark):
     table = new_dir(spark, "snap")
     assert snapshots.read_latest(spark, table) is None
