@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def latest_by_key(df: DataFrame, keys: list[tuple[str, Column]], order: list[Column],
-                  columns: list[str], only: Column | None = None) -> DataFrame:
+                  columns: list[str], only: Column | None = None, counted: str | None = None) -> DataFrame:
     """One row per key value.
 
     ``keys``: (output name, key expression); ``order``: tie-break expressions,
@@ -22,6 +22,7 @@ def latest_by_key(df: DataFrame, keys: list[tuple[str, Column]], order: list[Col
     ``only`` restricts the candidates to rows where it is true.  It is applied
     inside the aggregate rather than as a filter, so the optimizer cannot push
     it below the projection that parses the rows and parse them twice.
+    ``counted`` names one more column: how many candidates the key had.
     """
     key_names = {k for k, _ in keys}
     payload = [c for c in columns if c not in key_names]
@@ -29,10 +30,12 @@ def latest_by_key(df: DataFrame, keys: list[tuple[str, Column]], order: list[Col
                          F.struct(*[F.col(c) for c in payload]).alias("row"))
     if only is not None:
         candidate = F.when(only, candidate)
-    grouped = df.groupBy(*[e.alias(k) for k, e in keys]).agg(F.max(candidate).alias("w"))
+    grouped = df.groupBy(*[e.alias(k) for k, e in keys]).agg(
+        F.max(candidate).alias("w"), *([F.count(candidate).alias(counted)] if counted else []))
     if only is not None:
         grouped = grouped.where(F.col("w").isNotNull())
-    return grouped.select(*[F.col(c) if c in key_names else F.col("w.row").getField(c).alias(c) for c in columns])
+    return grouped.select(*[F.col(c) if c in key_names else F.col("w.row").getField(c).alias(c) for c in columns],
+                          *([counted] if counted else []))
 
 
 def text_struct(columns: list[str]) -> Column:

@@ -37,19 +37,20 @@ def services_with_lineage(spark: SparkSession, root: str) -> DataFrame:
     return services_bronze(split_services(services_lines(spark, root)), lineage=True)
 
 
-def current_services(bronze: DataFrame, lineage: bool = False) -> DataFrame:
+def current_services(bronze: DataFrame, lineage: bool = False, counted: str | None = None) -> DataFrame:
     """One row per (trimmed customer id, trimmed upper-cased quarter) among well-formed rows with an id.
 
     The greatest ingest_date wins; ties go to the greatest source file_path,
     then line_no.  Other columns are the winner's bronze values; with
-    ``lineage`` the winner's file_path and line_no are kept too.
+    ``lineage`` the winner's file_path and line_no are kept too, and ``counted`` names a column for
+    the number of such rows of the key.
     """
     return latest_by_key(
         bronze,
         keys=[("customer_id", F.trim("customer_id")), ("quarter", rules.quarter_key("quarter"))],
         order=[F.col(INGEST_DATE), F.col("file_path"), F.col("line_no")],
         columns=SERVICES_COLUMNS + (list(LINEAGE) if lineage else []),
-        only=F.col(CORRUPT).isNull() & rules.non_empty_id("customer_id"))
+        only=F.col(CORRUPT).isNull() & rules.non_empty_id("customer_id"), counted=counted)
 
 
 def services_current_by_quarter(spark: SparkSession, root: str) -> DataFrame:

@@ -704,7 +704,68 @@ FROM known k LEFT JOIN known p ON p.month_end = k.previous_end AND p.customer_id
                               AND p.quarter IS NOT DISTINCT FROM k.quarter
 GROUP BY k.month_end, k.quarter"""
 
+# The five bronze tables' rows with what decides about them.
+_CUSTOMER_ROWS = "".join(f"""
+  UNION ALL SELECT '{t.name}', ingest_date, trim(customer_id, ' '), coalesce(trim(customer_id, ' '), '') = '' FROM {t.landing}"""
+                         for t in (STATUS, DEMOGRAPHICS, LOCATIONS))
+BRONZE_ROWS_CTE = f"""{SERVICES_RECORDS_CTE},
+bronze_rows AS (
+  SELECT 'services' AS table_name, ingest_date, trim(customer_id, ' ') AS customer_id,
+         _corrupt IS NOT NULL OR coalesce(trim(customer_id, ' '), '') = '' AS rejected FROM services_bronze{_CUSTOMER_ROWS}
+  UNION ALL SELECT 'population', ingest_date, NULL, zip_code IS NULL FROM zip_population_raw
+)"""
+
+BRONZE_COMPACTION_SQL = _with(BRONZE_ROWS_CTE) + """
+SELECT table_name, ingest_date, count(*) AS rows, 1 AS files FROM bronze_rows GROUP BY ALL"""
+
+DEPARTED_CTE = """
+departed AS (SELECT DISTINCT customer_id FROM status_current WHERE quarter = 'Q1' AND churn_value = 1)"""
+
+DEPARTED_CUSTOMER_ERASURE_SQL = _with(BRONZE_ROWS_CTE, STATUS_CURRENT_CTE, DEPARTED_CTE) + """
+SELECT table_name, ingest_date, count(*) AS rows_before, count(d.customer_id) AS removed,
+       count(*) - count(d.customer_id) AS rows_after
+FROM bronze_rows b LEFT JOIN departed d ON b.customer_id = d.customer_id
+WHERE table_name <> 'population' GROUP BY ALL"""
+
+BRONZE_HISTORY_CLEANUP_SQL = _with(BRONZE_ROWS_CTE, STATUS_CURRENT_CTE, DEPARTED_CTE) + """,
+sizes AS (SELECT count(*) AS n, count(*) FILTER (WHERE ingest_date = '2024-07-15') AS again, count(d.customer_id) AS gone
+          FROM bronze_rows b LEFT JOIN departed d ON b.customer_id = d.customer_id WHERE table_name = 'services')
+SELECT unnest([1, 2, 3, 4, 5]) AS version, unnest(['load', 'append', 'replace', 'erase', 'compact']) AS change,
+       unnest([n, n + again, n, n - gone, n - gone]) AS rows, unnest([false, false, false, true, true]) AS readable FROM sizes"""
+
+LAKE_DAILY_PUBLISH_SQL = _with(BRONZE_ROWS_CTE) + """,
+days AS (SELECT ingest_date, row_number() OVER (ORDER BY ingest_date) AS version FROM (SELECT DISTINCT ingest_date FROM bronze_rows)),
+added AS (SELECT version, t.table_name, d.ingest_date, count(b.table_name) AS rows_added
+          FROM days d CROSS JOIN (SELECT DISTINCT table_name FROM bronze_rows) t
+          LEFT JOIN bronze_rows b ON b.ingest_date = d.ingest_date AND b.table_name = t.table_name GROUP BY ALL)
+SELECT *, sum(rows_added) OVER (PARTITION BY table_name ORDER BY version) AS rows_total FROM added"""
+
+SILVER_LAYER_BUILD_SQL = _with(BRONZE_ROWS_CTE, SERVICES_CURRENT_CTE, STATUS_CURRENT_CTE, DEMOGRAPHICS_CURRENT_CTE,
+                               LOCATIONS_CURRENT_CTE, POPULATION_CURRENT_CTE) + ",\nkept_rows AS (" + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, ingest_date, count(*) AS kept FROM {name}_current GROUP BY ALL"
+    for name in ("services", "status", "demographics", "locations", "population")) + """)
+SELECT table_name, ingest_date, count(*) AS bronze_rows, count(*) FILTER (WHERE rejected) AS rejected,
+       count(*) FILTER (WHERE NOT rejected) - coalesce(any_value(kept), 0) AS superseded, coalesce(any_value(kept), 0) AS kept
+FROM bronze_rows LEFT JOIN kept_rows USING (table_name, ingest_date) GROUP BY ALL"""
+
+SERVICES_STREAM_LATE_FILES_SQL = _with(SERVICES_RECORDS_CTE, SERVICES_CURRENT_CTE) + f""",
+counted AS (SELECT trim(customer_id, ' ') AS id, upper(trim(quarter, ' ')) AS q, count(*) AS records FROM services_bronze
+            WHERE _corrupt IS NULL AND coalesce(trim(customer_id, ' '), '') <> '' GROUP BY ALL)
+SELECT {SERVICES_COLS}, ingest_date, records, file_path, arrived_at FROM services_current
+JOIN counted ON customer_id = id AND quarter IS NOT DISTINCT FROM q LEFT JOIN services_file_arrivals USING (file_path)"""
+
+SERVICES_DAILY_JOB_SQL = _with(SERVICES_RECORDS_CTE) + f"""
+SELECT {_clean_cols(SERVICES)}, '2025-12-31' AS ingest_date, CASE WHEN field_count <> 29 THEN line END AS _corrupt
+FROM services_records WHERE trim(line, ' ') <> ''"""
+
 REFERENCE_SQL = {
+    "bronze_compaction": BRONZE_COMPACTION_SQL,
+    "departed_customer_erasure": DEPARTED_CUSTOMER_ERASURE_SQL,
+    "bronze_history_cleanup": BRONZE_HISTORY_CLEANUP_SQL,
+    "lake_daily_publish": LAKE_DAILY_PUBLISH_SQL,
+    "silver_layer_build": SILVER_LAYER_BUILD_SQL,
+    "services_stream_late_files": SERVICES_STREAM_LATE_FILES_SQL,
+    "services_daily_job": SERVICES_DAILY_JOB_SQL,
     "gold_churn_cube": GOLD_CHURN_CUBE_SQL,
     "churn_survival_curve": CHURN_SURVIVAL_CURVE_SQL,
     "addon_bundles": ADDON_BUNDLES_SQL,

@@ -8,6 +8,7 @@ where it left off without reading a file twice or skipping one:
 * bronze rows go to a date-partitioned file sink, whose commit log makes each
   micro-batch appear exactly once;
 * lines of invalid date folders and malformed lines go to quarantine sinks;
+* the current services table is kept up to date, whatever order files arrive in;
 * running line counts per batch date live in the stream's state store and are
   published as a table snapshot per micro-batch.
 """
@@ -23,6 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from bronzeline.functions import rules
 from bronzeline.operators.bronze import services_bronze
 from bronzeline.plans.bronze import invalid_date_lines
+from bronzeline.plans.current import SERVICES_COLUMNS, current_services
+from bronzeline.sinks.merge import read_keyed, upsert_by_key
 from bronzeline.sinks.snapshots import write_snapshot
 from bronzeline.sources.landing import split_services, with_folder
 from bronzeline.specs import INGEST_DATE, SERVICES_FIELDS
@@ -38,13 +41,15 @@ class StreamPaths:
     quarantine: str
     corrupt: str
     counts: str
+    current: str
     checkpoints: str
 
 
 def paths_under(landing: str, root: str) -> StreamPaths:
     root = root.rstrip("/")
     return StreamPaths(landing, f"{root}/bronze_services", f"{root}/services_invalid_dates",
-                       f"{root}/services_corrupt_lines", f"{root}/services_lines_per_date", f"{root}/_checkpoints")
+                       f"{root}/services_corrupt_lines", f"{root}/services_lines_per_date",
+                       f"{root}/services_current", f"{root}/_checkpoints")
 
 
 def read_lines_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -112,6 +117,30 @@ def count_lines_per_date(spark: SparkSession, paths: StreamPaths, max_files_per_
             .outputMode("complete").foreachBatch(publish).start())
 
 
+CURRENT_COLUMNS = [*SERVICES_COLUMNS, "file_path", "records"]
+
+
+def keep_current(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None,
+                 available_now: bool = True) -> StreamingQuery:
+    """Keep one row per customer and quarter: the newest record, its file, and how many valid ``records`` arrived.
+
+    Winner and count are a streaming aggregation, whose state holds each file once.  A micro-batch
+    passes on its keys whole, and of a key's rows the one that counts more records is the later one.  So a late or
+    repeated file, another order of arrival or a replayed batch never leaves an older row in place.
+    """
+    bronze = services_bronze(split_services(read_lines_stream(spark, paths.landing, max_files_per_trigger)), lineage=True)
+    changed = current_services(bronze, lineage=True, counted="records").select(*CURRENT_COLUMNS)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_by_key(spark, paths.current, batch, ["customer_id", "quarter"], ["records"], CURRENT_COLUMNS, reduced=True)
+
+    return _start(changed, f"{paths.checkpoints}/current", available_now).outputMode("update").foreachBatch(merge).start()
+
+
+def read_current(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return read_keyed(spark, paths.current, CURRENT_COLUMNS)
+
+
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Wait for available-now queries to finish, raising the first failure."""
     for q in queries if isinstance(queries, list) else [queries]:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-LANDING_TABLES = ["services_raw_lines", "status_raw", "demographics_raw", "locations_raw", "zip_population_raw"]
+LANDING_TABLES = ["services_raw_lines", "services_file_arrivals", "status_raw", "demographics_raw", "locations_raw", "zip_population_raw"]
 
 
 def data_root() -> str:
