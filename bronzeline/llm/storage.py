@@ -41,10 +41,14 @@ def small_side(slim: DataFrame) -> DataFrame:
     return F.broadcast(slim) if slim.count() <= BROADCAST_ROWS else slim
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """The rows in blocks whose ``text`` takes at most ``most`` bytes together, or of a single row."""
+#: Bytes that a task turns into Python values at once where more make no better result.
+BLOCK_BYTES = 4_000_000
+
+
+def text_blocks(batches: Iterable[pa.RecordBatch], most: int = BLOCK_BYTES, columns: tuple[str, ...] = ("text",)) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks whose ``columns`` take at most ``most`` bytes together, or of a single row."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        ends = np.cumsum(sum(pc.fill_null(pc.binary_length(batch[c]), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns))
         begin = 0
         while begin < len(ends):
             before = ends[begin - 1] if begin else 0
