@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import saved, table
+from .storage import saved, table, text_blocks
 
 KEEP_FROM = 0.7
 #: Most labelled documents to learn from; beyond it, those with the smallest hash of their id.
@@ -56,7 +56,7 @@ class RankingModel:
     """Feature weights and the raw score at which documents are worth keeping."""
 
     weights: np.ndarray
-    cut: float
+    cut: float = 0.0
 
     def scores(self, texts) -> np.ndarray:
         """Scores from 0 to 1; KEEP_FROM is the least score of a document worth keeping."""
@@ -73,7 +73,7 @@ def fit_pairs(x: np.ndarray, good: np.ndarray, seed: int = 0, ridge: float = 1e-
     """
     rng = np.random.default_rng(seed)
     if good.all() or not good.any():
-        return RankingModel(np.zeros(N_FEATURES), 0.0)
+        return RankingModel(np.zeros(N_FEATURES))
     diff = x[rng.choice(np.flatnonzero(good), PAIRS)] - x[rng.choice(np.flatnonzero(~good), PAIRS)]
     w = np.zeros(x.shape[1])
     for _ in range(30):
@@ -83,7 +83,7 @@ def fit_pairs(x: np.ndarray, good: np.ndarray, seed: int = 0, ridge: float = 1e-
         w += step
         if np.abs(step).max() < 1e-6:
             break
-    return RankingModel(w, float(np.quantile(x @ w, 1 - good.mean())))
+    return RankingModel(w)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> RankingModel:
@@ -97,7 +97,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ran
     picked = saved(labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), "quality-sample")
 
     def run(batches):
-        for b in batches:
+        for b in text_blocks(batches):
             yield pa.RecordBatch.from_pydict({
                 "doc_id": b["doc_id"], "quality": b["quality"],
                 "x": pa.array([features(t) for t in b["text"].to_pylist()], pa.list_(pa.float64()))})
@@ -107,19 +107,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Ran
             .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("x").alias("x")).orderBy("doc_id").collect())
     if not rows:
         return fit_pairs(np.zeros((0, N_FEATURES)), np.zeros(0, bool))
-    model = fit_pairs(np.array([r["x"] for r in rows]), np.array([r["quality"] == 1 for r in rows]))
-    return with_cut_of_all(model, docs, labelled) if picked.count() >= sample and model.weights.any() else model
+    return with_cut(fit_pairs(np.array([r["x"] for r in rows]), np.array([r["quality"] == 1 for r in rows])), docs, labelled)
 
 
-def with_cut_of_all(model: RankingModel, docs: DataFrame, labelled: DataFrame) -> RankingModel:
+def with_cut(model: RankingModel, docs: DataFrame, labelled: DataFrame) -> RankingModel:
     """``model`` with its cut where as large a share of all ``labelled`` (doc_id, quality) lies below as is bad."""
     def run(batches):
-        for b in batches:
+        for b in text_blocks(batches):
             raw = [float(features(t) @ model.weights) for t in b["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({"doc_id": b["doc_id"], "quality": b["quality"], "raw": pa.array(raw, pa.float64())})
+            yield pa.RecordBatch.from_pydict({"doc_id": b["doc_id"], "raw": pa.array(raw, pa.float64())})
 
-    scored = saved(docs.select("doc_id", "text").join(labelled, "doc_id").select("doc_id", "text", "quality")
-                   .mapInArrow(run, "doc_id long, quality long, raw double")
+    # Texts are scored where they lie, and only their scores are joined.
+    scored = saved(docs.select("doc_id", "text").mapInArrow(run, "doc_id long, raw double").join(labelled, "doc_id")
                    .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.min("raw").alias("raw")), "quality-labelled")
     bad = 1 - scored.agg(F.avg("quality")).first()[0]
     return RankingModel(model.weights, scored.agg(F.percentile_approx("raw", bad, 1_000_000)).first()[0])
@@ -128,7 +127,7 @@ def with_cut_of_all(model: RankingModel, docs: DataFrame, labelled: DataFrame) -
 def score_documents(docs: DataFrame, model: RankingModel) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): its score and whether it reaches KEEP_FROM."""
     def run(batches):
-        for b in batches:
+        for b in text_blocks(batches):
             scores = model.scores(b["text"].to_pylist())
             yield pa.RecordBatch.from_pydict({"doc_id": b["doc_id"], "score": pa.array(scores, pa.float64()),
                                               "predicted": pa.array((scores >= KEEP_FROM).astype("int32"))})
@@ -139,7 +138,7 @@ def score_documents(docs: DataFrame, model: RankingModel) -> DataFrame:
 def keep_good(docs: DataFrame, model: RankingModel) -> DataFrame:
     """The rows of ``docs`` whose text reaches KEEP_FROM, unchanged."""
     def run(batches):
-        for b in batches:
+        for b in text_blocks(batches):
             yield b.filter(pa.array(model.scores(b["text"].to_pylist()) >= KEEP_FROM, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
