@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from .near_dedup import mixed
-from .storage import saved, table
+from .storage import saved, small_side, table
 
 SENTENCE = re.compile(r"[^.!?,;:\n]*(?:[.!?,;:\n]+\s*|$)")
 LEAST_WORDS = 25
@@ -111,13 +111,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     spanned = saved(keyed.mapInArrow(hashed, "doc_id long, text_key long, spans array<struct<span:long,at:int,size:int>>"), "span-hashes")
-    places = spanned.select("doc_id", "text_key", F.inline("spans"))
+    # The text hash travels with every span only where an id has several texts; elsewhere a 0 stands for it.
+    several = small_side(saved(spanned.groupBy(F.col("doc_id").alias("several_id")).agg(F.min("text_key").alias("least"), F.max("text_key").alias("most"))
+                               .where("least != most").select("several_id", F.lit(True).alias("several")), "span-several"))
+
+    def numbered(rows: DataFrame, text_key: str) -> DataFrame:
+        return (rows.join(several, F.col("doc_id").eqNullSafe(F.col("several_id")), "left")
+                .withColumn("text_no", F.when(F.col("several"), F.col(text_key)).otherwise(0)))
+
+    places = numbered(spanned, "text_key").select("doc_id", "text_no", F.inline("spans"))
     # Written first, so that the join with it may split the places of a very common span over many tasks.
-    repeated = saved(places.groupBy("span").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_key", "at")).alias("first"))
+    repeated = saved(places.groupBy("span").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "text_no", "at")).alias("first"))
                      .where("n > 1").select("span", "first"), "span-repeated")
     covered = (places.join(repeated, "span")
-               .where(~F.struct("doc_id", "text_key", "at").eqNullSafe(F.col("first")))
-               .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+               .where(~F.struct("doc_id", "text_no", "at").eqNullSafe(F.col("first")))
+               .groupBy(F.col("doc_id").alias("id"), F.col("text_no").alias("no"))
                .agg(F.collect_set(F.struct("at", "size")).alias("repeats")))
 
     def cleaned(batches):
@@ -133,8 +141,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 ["doc", "n_sentences", "n_removed", "left_text"])
 
     rest = [c for c in docs.columns if c not in ("text", "n_sentences", "n_removed")]
-    rows = docs.select(F.struct(*rest).alias("doc"), F.col("doc_id").alias("of_id"), F.xxhash64("text").alias("of_text"), "text")
-    joined = (rows.join(covered, F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_text") == F.col("key")), "left")
+    rows = numbered(docs.select(F.struct(*rest).alias("doc"), "doc_id", F.xxhash64("text").alias("of_text"), "text"), "of_text")
+    joined = (rows.join(covered, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_no") == F.col("no")), "left")
               .select("doc", "text", F.col("repeats.at").alias("starts"), F.col("repeats.size").alias("sizes")))
     schema = StructType([joined.schema["doc"], StructField("n_sentences", LongType()), StructField("n_removed", LongType()),
                          StructField("left_text", StringType())])
