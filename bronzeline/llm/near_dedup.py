@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import saved, small_side, table
+from .storage import saved, small_side, table, text_blocks
 
 SHINGLE = 5
 #: Documents are linked if 100 * intersection >= PERCENT * union.
@@ -87,7 +87,7 @@ def odd_sketch(least: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
 def signatures(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, text_key, n_shingles, node (hash of the set, NULL if empty), bands and sketch."""
     def run(batches):
-        for b in batches:
+        for b in text_blocks(batches):
             rows = {"n_shingles": [], "node": [], "bands": [], "sketch": []}
             for text in b["text"].to_pylist():
                 shingles = shingle_set(text)
@@ -110,7 +110,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are similar enough."""
     def run(batches):
-        for b in batches:
+        for b in text_blocks(batches, columns=("set_a", "set_b")):
             keep = []
             for x, y in zip(b["set_a"].to_pylist(), b["set_b"].to_pylist()):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -146,7 +146,7 @@ def sketched(nodes: DataFrame, of: str) -> DataFrame:
 def finely_sketched(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """``nodes`` (node, bands) with their set sizes and finer odd sketches: y, n_y, s_y and bands_y."""
     def run(batches):
-        for b in batches:
+        for b in text_blocks(batches, columns=("shingles",)):
             shingles = [np.frombuffer(s, np.uint64) for s in b["shingles"].to_pylist()]
             yield pa.RecordBatch.from_pydict(
                 {"y": b["node"], "n_y": pa.array([len(s) for s in shingles], pa.int64()), "s_y": pa.array(
@@ -160,7 +160,7 @@ def finely_sketched(nodes: DataFrame, sets: DataFrame) -> DataFrame:
 def text_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The full shingle set of each of ``nodes`` (node, doc_id, text_key), from its document's text."""
     def run(batches):
-        for b in batches:
+        for b in text_blocks(batches):
             yield pa.RecordBatch.from_pydict({"node": b["node"], "shingles": pa.array(
                 [shingle_set(t).tobytes() for t in b["text"].to_pylist()], pa.binary())})
 
@@ -240,12 +240,15 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: one row of each group stays, with all its columns."""
     alone = F.when(F.col("root").isNull(), F.struct("doc_id", "text_key"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
-    kept = saved(with_roots(docs).groupBy("root", alone.alias("alone")).agg(first.alias("of"))
-                 .select("of.doc_id", "of.text_key"), "dedup-kept")
-    of = kept.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    grouped = with_roots(docs)
+    of = grouped.groupBy("root", alone.alias("alone")).agg(first.alias("of")).select("of.doc_id", "of.text_key", F.lit(True).alias("kept"))
+    # How many rows have each id and text is counted on slim rows, so that only repeated documents are shuffled whole.
+    rows = grouped.select("doc_id", "text_key", F.lit(False).alias("kept")).unionByName(of)
+    kept = small_side(saved(rows.groupBy("doc_id", "text_key").agg((F.count(F.lit(1)) > 2).alias("repeated"), F.max("kept").alias("kept")).where("kept")
+                            .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "repeated"), "dedup-kept"))
     keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("of_id"), F.xxhash64("text").alias("of_text"))
-    return (keyed.join(of, F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_text") == F.col("key")))
-            .dropDuplicates(["of_id", "of_text"]).select("doc.*"))
+    found = keyed.join(kept, F.col("of_id").eqNullSafe(F.col("id")) & (F.col("of_text") == F.col("key")))
+    return (found.where("not repeated").unionByName(found.where("repeated").dropDuplicates(["of_id", "of_text"])).select("doc.*"))
 
 
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
