@@ -10,12 +10,12 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from .storage import table
+from .storage import table, text_blocks
 
 ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
                     re.IGNORECASE | re.ASCII)
@@ -85,6 +85,17 @@ def is_random(token: str) -> bool:
     return any(any(random_spans(s, bits)) for s, bits in [(token, least), *((n, LEAST_HEX) for n in numbers)])
 
 
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What the ``spans`` cover, as separate spans in order."""
+    out: list[tuple[int, int]] = []
+    for s, e in sorted(spans):
+        if out and s <= out[-1][1]:
+            out[-1] = out[-1][0], max(e, out[-1][1])
+        else:
+            out.append((s, e))
+    return out
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in ``text`` in code points, by start, then kind as in KINDS.
 
@@ -96,12 +107,17 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    extra = []
+    # Strings and fixed spans are gone through together, so that a text of any number of both is read once.
+    fixed, i, extra = merged((s, e) for _, s, e in found), 0, []
     for m in STRING.finditer(text):
         at = m.start()
-        for s, e in [*sorted((s, e) for _, s, e in found if s < m.end() and e > at), (m.end(), m.end())]:
+        while i < len(fixed) and fixed[i][1] <= at:
+            i += 1
+        while at < m.end():
+            s, e = fixed[i] if i < len(fixed) and fixed[i][0] < m.end() else (m.end(), m.end())
             extra += [("entropy", at + a, at + b) for a, b in tokens(text[at:max(at, s)]) if is_random(text[at + a:at + b])]
             at = max(at, e)
+            i += e < m.end()
     return sorted(found + extra, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
@@ -122,7 +138,7 @@ def redact(text: str | None) -> str | None:
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with the secrets in ``text`` replaced; every row and all other columns stay as they are."""
     def run(batches):
-        for b in batches:
+        for b in text_blocks(batches):
             at = b.schema.get_field_index("text")
             yield b.set_column(at, b.schema.field(at), pa.array(map(redact, b["text"].to_pylist()), b.schema.field(at).type))
 
@@ -136,7 +152,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     empty strings (the digest is that of no span).
     """
     def run(batches):
-        for b in batches:
+        for b in text_blocks(batches):
             found = [find_secrets(text) for text in b["text"].to_pylist()]
             base = [[s for s in spans if s[0] != "entropy"] for spans in found]
             yield pa.RecordBatch.from_pydict({
