@@ -19,14 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import saved, table
+from .storage import saved, table, text_blocks
 from .tokens import word_encoder
 
 WINDOW = 2048
 END = 1
 TOKENS_PER_SHARD = 1 << 21
-#: A seed looks for neighbours by its rarest terms that other documents of the shard hold too.
-QUERY_TERMS = 64
+#: Share of a shard's documents that must hold a term for it to be stored densely.
+COMMON = 1 / 16
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
@@ -49,6 +49,7 @@ class WordIndex:
         count = np.concatenate(counts).astype(np.float64)
         order = np.argsort(term, kind="stable")
         self.terms = terms
+        # A term of many documents has a score for each of them in a dense row; the others have inverted lists.
         self.held_by = np.bincount(term, minlength=1)
         self.starts = np.concatenate([[0], np.cumsum(self.held_by)])
         length = np.array([len(d) for d in docs], np.float64)
@@ -56,16 +57,22 @@ class WordIndex:
         score = weight[term] * count * (k1 + 1) / (count + k1 * (1 - b + b * length[doc] / length.mean()))
         self.docs, self.scores = doc[order], score[order]
         self.n = len(docs)
+        common = np.flatnonzero(self.held_by > max(1, self.n * COMMON))
+        self.row = np.full(len(self.held_by), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.n), np.float32)
+        dense = self.row[term] >= 0
+        self.rows[self.row[term[dense]], doc[dense]] = score[dense]
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share rare terms with ``seed``, best first."""
+        """Documents that share terms with ``seed``, best first."""
         terms = self.terms[seed].astype(np.int64)
-        held = self.held_by[terms]
-        terms = terms[held > 1][np.argsort(held[held > 1], kind="stable")[:QUERY_TERMS]]
-        if not len(terms):
-            return terms
-        at = np.concatenate([np.arange(self.starts[t], self.starts[t + 1]) for t in terms])
-        total = np.bincount(self.docs[at], self.scores[at], self.n)
+        row = self.row[terms]
+        asked = np.zeros(len(self.rows), np.float32)
+        asked[row[row >= 0]] = 1
+        begin, size = self.starts[terms[row < 0]], self.held_by[terms[row < 0]]
+        at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
+        total = np.bincount(self.docs[at], self.scores[at], self.n) + asked @ self.rows
         found = np.flatnonzero(total)
         return found[np.argsort(-total[found], kind="stable")]
 
@@ -106,7 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     def encode(batches):
         encoder = word_encoder(tokenizer)
-        for b in batches:
+        for b in text_blocks(batches):
             rows = {"doc_id": b["doc_id"], "doc_tokens": [], "whole": [], "key": [], "rest": []}
             for text in b["text"].to_pylist():
                 ids = np.append(encoder.encode(text), np.array([END], encoder.dtype))

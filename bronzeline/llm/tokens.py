@@ -36,20 +36,18 @@ class WordEncoder:
         added = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = regex.compile("|".join(added) or r"(?!)", regex.IGNORECASE)
         self.chunks: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
+        ids = self.chunks.get(piece)  # a piece is also the only one of its own chunk
         if ids is None:
             word = piece if piece.isascii() and piece.isprintable() else "".join(map(self.letters.__getitem__, piece.encode()))
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(word)], self.dtype).tobytes()
-            if len(self.pieces) >= REMEMBERED:
-                self.pieces.clear()
-            self.pieces[piece] = ids
+            ids = self._remember(piece, np.array([t.id for t in self.tokenizer.model.tokenize(word)], self.dtype).tobytes())
         return ids
 
     def _chunk(self, chunk: str) -> bytes:
-        ids = b"".join(map(self._piece, PIECE.findall(chunk)))
+        return self._remember(chunk, b"".join(map(self._piece, PIECE.findall(chunk))))
+
+    def _remember(self, chunk: str, ids: bytes) -> bytes:
         if len(self.chunks) >= REMEMBERED:
             self.chunks.clear()
         self.chunks[chunk] = ids
