@@ -127,7 +127,8 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 ("key", pa.int64()), ("rest", pa.binary())]))
 
     def pack(batches):
-        dtype = word_encoder(tokenizer).dtype
+        encoder = word_encoder(tokenizer)
+        encoder.chunks.clear()  # a shard's index takes the memory of the words that this process remembers
         first = TaskContext.get().partitionId() << 33
         rows = pa.Table.from_batches(list(batches)).to_pydict() if (batches := list(batches)) else {"doc_id": []}
         out, n = [], first
@@ -135,7 +136,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
             for i, crc in enumerate(whole):
                 out.append((doc_id, i * WINDOW, WINDOW, crc, size, n, 0))
                 n += 1
-        left = [(i, np.frombuffer(r, dtype)) for i, r in enumerate(rows.get("rest", ())) if r]
+        left = [(i, np.frombuffer(r, encoder.dtype)) for i, r in enumerate(rows.get("rest", ())) if r]
         if left:
             for d, a, b, sequence, offset in fill_windows([ids for _, ids in left]):
                 i, ids = left[d]

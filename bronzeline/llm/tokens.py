@@ -45,6 +45,8 @@ class WordEncoder:
         return ids
 
     def _chunk(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk.isalpha():
+            return self._piece(chunk)
         return self._remember(chunk, b"".join(map(self._piece, PIECE.findall(chunk))))
 
     def _remember(self, chunk: str, ids: bytes) -> bytes:
