@@ -65,7 +65,12 @@ def churn_survival_curve(spark: SparkSession, root: str) -> DataFrame:
 
     Customers who have not churned count as long as they were observed, then as censored.
     """
-    per_month = (latest_with_churn(spark, root).where(F.col("tenure_in_months") >= 1)
+    return survival_by_tenure(latest_with_churn(spark, root))
+
+
+def survival_by_tenure(customers: DataFrame) -> DataFrame:
+    """The survival curves of ``customers`` (contract, tenure_in_months, churned)."""
+    per_month = (customers.where(F.col("tenure_in_months") >= 1)
                  .groupBy(rules.normalised_text("contract").alias("contract"), F.col("tenure_in_months").alias("tenure"))
                  .agg(F.count_if("churned").alias("churned"), F.count_if(~F.col("churned")).alias("censored")))
     by_contract = Window.partitionBy("contract")

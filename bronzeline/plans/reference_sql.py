@@ -639,7 +639,7 @@ customers AS (
   FROM latest_quarter l LEFT JOIN churned c ON c.customer_id = l.customer_id
 )"""
 
-CHURN_SURVIVAL_CURVE_SQL = _CUSTOMERS_CTE + """,
+_RISKS_CTE = """,
 months AS (
   SELECT lower(trim(contract, ' ')) AS contract, tenure_in_months AS tenure,
          count(*) FILTER (WHERE has_churned) AS churned, count(*) FILTER (WHERE NOT has_churned) AS censored
@@ -649,12 +649,16 @@ risks AS (
   SELECT m.*, (SELECT sum(o.churned + o.censored) FROM months o
                WHERE o.contract IS NOT DISTINCT FROM m.contract AND o.tenure >= m.tenure) AS at_risk
   FROM months m
-)
+)"""
+
+_SURVIVAL_SELECT = """
 SELECT contract, tenure, at_risk, churned, censored,
        (SELECT product(1 - o.churned / o.at_risk) FROM risks o
         WHERE o.contract IS NOT DISTINCT FROM r.contract AND o.tenure <= r.tenure) AS survival
 FROM risks r"""
 
+CHURN_SURVIVAL_CURVE_SQL = _CUSTOMERS_CTE + _RISKS_CTE + _SURVIVAL_SELECT
+
 #: Add-on services, in alphabetical order.
 _ADDONS = ["device_protection_plan", "online_backup", "online_security", "premium_tech_support",
            "streaming_movies", "streaming_music", "streaming_tv", "unlimited_data"]
@@ -758,7 +762,98 @@ SERVICES_DAILY_JOB_SQL = _with(SERVICES_RECORDS_CTE) + f"""
 SELECT {_clean_cols(SERVICES)}, '2025-12-31' AS ingest_date, CASE WHEN field_count <> 29 THEN line END AS _corrupt
 FROM services_records WHERE trim(line, ' ') <> ''"""
 
+CUSTOMER_VALUE_FORECAST_SQL = _CUSTOMERS_CTE + _RISKS_CTE + f""",
+curve AS ({_SURVIVAL_SELECT}),
+staying AS (
+  SELECT customer_id, lower(trim(contract, ' ')) AS contract, tenure_in_months AS tenure, monthly_charge
+  FROM customers WHERE tenure_in_months >= 1 AND NOT has_churned
+),
+at_month AS (
+  SELECT s.contract, s.tenure, i, arg_max(c.survival, c.tenure) AS survival
+  FROM (SELECT DISTINCT contract, tenure FROM staying) s CROSS JOIN range(0, 13) months(i)
+  JOIN curve c ON c.contract IS NOT DISTINCT FROM s.contract AND c.tenure <= s.tenure + i
+  GROUP BY ALL
+),
+expected AS (
+  SELECT contract, tenure, sum(survival) FILTER (WHERE i > 0) / max(survival) FILTER (WHERE i = 0) AS expected_months
+  FROM at_month GROUP BY ALL
+)
+SELECT s.*, expected_months, monthly_charge * expected_months AS expected_revenue
+FROM staying s JOIN expected e ON e.contract IS NOT DISTINCT FROM s.contract AND e.tenure = s.tenure"""
+
+CHURN_HOTSPOTS_SQL = _with(STATUS_CURRENT_CTE, CHURNED_CTE, LOCATIONS_CURRENT_CTE) + """,
+placed AS (
+  SELECT customer_id, radians(latitude) AS lat, radians(longitude) AS lon, coalesce(churned, false) AS has_churned
+  FROM locations_current LEFT JOIN churned USING (customer_id)
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+near AS (
+  SELECT a.customer_id, count(*) AS neighbours, count(*) FILTER (WHERE b.has_churned) AS churned_neighbours
+  FROM placed a JOIN placed b ON a.customer_id <> b.customer_id AND b.lat BETWEEN a.lat - 0.0016 AND a.lat + 0.0016
+  WHERE 2 * 6371 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 10
+  GROUP BY 1
+)
+SELECT customer_id, coalesce(neighbours, 0) AS neighbours, coalesce(churned_neighbours, 0) AS churned_neighbours,
+       churned_neighbours / neighbours AS churn_rate
+FROM placed LEFT JOIN near USING (customer_id)"""
+
+
+def _release_round(length: int) -> str:
+    """One round of a release: who is left, and those of them who share the first ``length`` characters with nine others."""
+    area = f"left(zip_code, {length})" if length else "CAST(NULL AS VARCHAR)"
+    return f""",
+counted_{length} AS (
+  SELECT *, {area} AS zip, count(*) OVER (PARTITION BY {area}, age_from, gender) AS alike FROM left_{length}
+),
+left_{length - 1 if length else "over"} AS (SELECT * EXCLUDE (zip, alike) FROM counted_{length} WHERE alike < 10)"""
+
+
+ANONYMOUS_CUSTOMER_RELEASE_SQL = _CUSTOMERS_CTE + "," + DEMOGRAPHICS_CURRENT_CTE + "," + LOCATIONS_CURRENT_CTE + """,
+left_5 AS (
+  SELECT l.zip_code, CAST(floor(d.age / 10) * 10 AS BIGINT) AS age_from, lower(trim(d.gender, ' ')) AS gender,
+         lower(trim(c.contract, ' ')) AS contract, c.has_churned AS churned
+  FROM customers c LEFT JOIN demographics_current d USING (customer_id) LEFT JOIN locations_current l USING (customer_id)
+)""" + "".join(_release_round(n) for n in range(5, -1, -1)) + "\nUNION ALL".join(f"""
+SELECT {n} AS zip_length, zip, age_from, gender, contract, churned FROM counted_{n} WHERE alike >= 10""" for n in range(5, -1, -1))
+
+CHURN_TRAINING_SET_SQL = _with(SERVICES_RECORDS_CTE, STATUS_CURRENT_CTE, DEMOGRAPHICS_VERSIONS_CTE, LOCATIONS_VERSIONS_CTE) + f""",
+scores AS (
+  SELECT trim(customer_id, ' ') AS customer_id, upper(trim(quarter, ' ')) AS quarter, ingest_date,
+         {rule_sql(INTEGER, "satisfaction_score")} AS score
+  FROM status_raw WHERE coalesce(trim(customer_id, ' '), '') <> ''
+),
+outcomes AS (
+  SELECT s.customer_id, s.quarter, s.churn_value = 1 AS churned,
+         (SELECT min(o.ingest_date) FROM scores o WHERE o.customer_id = s.customer_id AND o.quarter = s.quarter) AS as_of
+  FROM status_current s WHERE s.quarter IN ('Q1', 'Q2', 'Q3', 'Q4') AND s.churn_value IN (0, 1)
+),
+service AS (
+  SELECT o.customer_id, o.quarter, b.contract, b.tenure_in_months, b.monthly_charge
+  FROM outcomes o JOIN services_bronze b ON trim(b.customer_id, ' ') = o.customer_id AND b.ingest_date < o.as_of AND b._corrupt IS NULL
+  QUALIFY row_number() OVER (PARTITION BY o.customer_id, o.quarter ORDER BY b.ingest_date DESC, file_path DESC, line_no DESC) = 1
+),
+person AS (
+  SELECT o.customer_id, o.quarter, d.age FROM outcomes o JOIN demographics_versions d ON d.customer_id = o.customer_id AND d.ingest_date < o.as_of
+  QUALIFY row_number() OVER (PARTITION BY o.customer_id, o.quarter ORDER BY d.ingest_date DESC) = 1
+),
+address AS (
+  SELECT o.customer_id, o.quarter, l.zip_code FROM outcomes o JOIN locations_versions l ON l.customer_id = o.customer_id AND l.ingest_date < o.as_of
+  QUALIFY row_number() OVER (PARTITION BY o.customer_id, o.quarter ORDER BY l.ingest_date DESC) = 1
+),
+satisfied AS (
+  SELECT o.customer_id, o.quarter, avg(score) AS satisfaction
+  FROM outcomes o JOIN scores s ON s.customer_id = o.customer_id AND s.ingest_date < o.as_of AND s.quarter IN ('Q1', 'Q2', 'Q3') AND s.quarter < o.quarter
+  GROUP BY ALL
+)
+SELECT customer_id, quarter, as_of, churned, contract, tenure_in_months, monthly_charge, age, zip_code, satisfaction
+FROM outcomes LEFT JOIN service USING (customer_id, quarter) LEFT JOIN person USING (customer_id, quarter)
+LEFT JOIN address USING (customer_id, quarter) LEFT JOIN satisfied USING (customer_id, quarter)"""
+
 REFERENCE_SQL = {
+    "churn_training_set": CHURN_TRAINING_SET_SQL,
+    "customer_value_forecast": CUSTOMER_VALUE_FORECAST_SQL,
+    "churn_hotspots": CHURN_HOTSPOTS_SQL,
+    "anonymous_customer_release": ANONYMOUS_CUSTOMER_RELEASE_SQL,
     "bronze_compaction": BRONZE_COMPACTION_SQL,
     "departed_customer_erasure": DEPARTED_CUSTOMER_ERASURE_SQL,
     "bronze_history_cleanup": BRONZE_HISTORY_CLEANUP_SQL,
