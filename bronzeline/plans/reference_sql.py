@@ -849,7 +849,46 @@ SELECT customer_id, quarter, as_of, churned, contract, tenure_in_months, monthly
 FROM outcomes LEFT JOIN service USING (customer_id, quarter) LEFT JOIN person USING (customer_id, quarter)
 LEFT JOIN address USING (customer_id, quarter) LEFT JOIN satisfied USING (customer_id, quarter)"""
 
+
+def _value_counts_sql(table: TableSpec, source: str) -> list[str]:
+    """Rows per month and value of each column that is no key."""
+    kept = [c for c in table.columns if c.bronze not in ("customer_id", "id", "zip_code", "lat_long")]
+    return [f"""
+  SELECT '{table.name}' AS table_name, '{c.bronze}' AS column_name, substr(ingest_date, 1, 7) AS month,
+         {'CAST(NULL AS DOUBLE)' if c.bronze_type in ('string', 'boolean') else f'CAST({c.bronze} AS DOUBLE)'} AS number,
+         {f'CAST({c.bronze} AS VARCHAR)' if c.bronze_type in ('string', 'boolean') else 'CAST(NULL AS VARCHAR)'} AS text,
+         {c.bronze_type in ('string', 'boolean')} AS is_text, count(*) AS n
+  FROM {source} WHERE ingest_date IS NOT NULL GROUP BY ALL""" for c in kept]
+
+
+BRONZE_DRIFT_REPORT_SQL = _with(
+    SERVICES_RECORDS_CTE,
+    f"\nstatus_b AS ({BRONZE_STATUS_LOAD_SQL})", f"\ndemographics_b AS ({BRONZE_DEMOGRAPHICS_LOAD_SQL})",
+    f"\nlocations_b AS ({BRONZE_LOCATIONS_LOAD_SQL})", f"\npopulation_b AS ({BRONZE_POPULATION_LOAD_SQL})",
+    "\ncounts AS (" + "\n  UNION ALL".join(
+        _value_counts_sql(SERVICES, "services_bronze") + _value_counts_sql(STATUS, "status_b")
+        + _value_counts_sql(DEMOGRAPHICS, "demographics_b") + _value_counts_sql(LOCATIONS, "locations_b")
+        + _value_counts_sql(POPULATION, "population_b")) + ")") + """,
+months AS (
+  SELECT table_name, column_name, month, CAST(sum(n) AS BIGINT) AS rows, lag(month) OVER earlier AS previous_month,
+         CAST(lag(sum(n)) OVER earlier AS BIGINT) AS previous_rows
+  FROM counts GROUP BY table_name, column_name, month WINDOW earlier AS (PARTITION BY table_name, column_name ORDER BY month)
+),
+shares AS (
+  SELECT m.*, c.number, c.text, c.is_text,
+         sum(CASE WHEN c.month = m.month THEN c.n / m.rows ELSE -c.n / m.previous_rows END) AS more
+  FROM months m JOIN counts c ON c.table_name = m.table_name AND c.column_name = m.column_name AND c.month IN (m.month, m.previous_month)
+  WHERE m.previous_month IS NOT NULL GROUP BY ALL
+),
+steps AS (
+  SELECT *, sum(more) OVER (PARTITION BY table_name, column_name, month ORDER BY number NULLS FIRST) AS up_to FROM shares
+)
+SELECT table_name, month, column_name, previous_month, rows, previous_rows,
+       round(CASE WHEN is_text THEN sum(abs(more)) / 2 ELSE max(abs(up_to)) END, 12) AS drift
+FROM steps GROUP BY table_name, month, column_name, previous_month, rows, previous_rows, is_text"""
+
 REFERENCE_SQL = {
+    "bronze_drift_report": BRONZE_DRIFT_REPORT_SQL,
     "churn_training_set": CHURN_TRAINING_SET_SQL,
     "customer_value_forecast": CUSTOMER_VALUE_FORECAST_SQL,
     "churn_hotspots": CHURN_HOTSPOTS_SQL,
