@@ -1,58 +1,53 @@
 """Fast, exact encoding with a word-level byte-pair tokenizer file.
 
-Such a tokenizer drops white space, lower-cases and merges within words only, so
-the ids of a text are those of its words in a row.  Each process remembers the
-words it has met; only new ones go through the merges.  Texts that hold one of the
-tokenizer's added tokens, such as an end mark, are left to the tokenizer itself.
+Such a tokenizer lower-cases, drops white space and merges within words only, so the
+ids of a text are those of its words in a row.  Each process remembers the words it has
+met.  New ones of ASCII characters go straight to the tokenizer's merges, others through
+the whole tokenizer, as do texts that hold one of its added tokens, such as an end mark.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 REMEMBERED = 400_000
 
 
-def byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte: printable ones for themselves, others from U+0100 on."""
-    own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = [b for b in range(256) if b not in own]
-    return {b: chr(b) for b in own} | {b: chr(256 + i) for i, b in enumerate(rest)}
-
-
 class WordEncoder:
     """Encodes texts to little-endian ids of ``dtype`` with the tokenizer file at ``path``."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.letters = byte_letters()
         added = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = regex.compile("|".join(added) or r"(?!)", regex.IGNORECASE)
-        self.chunks: dict[str, bytes] = {}
+        self.chunks: dict[bytes, bytes] = {}
 
-    def _piece(self, piece: str) -> bytes:
-        ids = self.chunks.get(piece)  # a piece is also the only one of its own chunk
-        if ids is None:
-            word = piece if piece.isascii() and piece.isprintable() else "".join(map(self.letters.__getitem__, piece.encode()))
-            ids = self._remember(piece, np.array([t.id for t in self.tokenizer.model.tokenize(word)], self.dtype).tobytes())
-        return ids
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
 
-    def _chunk(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk.isalpha():
+    def _piece(self, piece: str) -> bytes:
+        key = piece.encode()  # a piece is also the only one of its own chunk
+        ids = self.chunks.get(key)
+        return ids if ids is not None else self._remember(key, np.array([t.id for t in self.tokenizer.model.tokenize(piece)], self.dtype))
+
+    def _chunk(self, key: bytes) -> bytes:
+        chunk = key.decode()
+        if not (key.isascii() and chunk.isprintable()):
+            return self._remember(key, self._whole(chunk))
+        if key.isalpha():
             return self._piece(chunk)
-        return self._remember(chunk, b"".join(map(self._piece, PIECE.findall(chunk))))
+        return self._remember(key, b"".join(map(self._piece, PIECE.findall(chunk))))
 
-    def _remember(self, chunk: str, ids: bytes) -> bytes:
+    def _remember(self, key: bytes, ids: np.ndarray | bytes) -> bytes:
         if len(self.chunks) >= REMEMBERED:
             self.chunks.clear()
-        self.chunks[chunk] = ids
+        self.chunks[key] = ids = bytes(ids)
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -60,12 +55,10 @@ class WordEncoder:
         if not text:
             return np.zeros(0, self.dtype)
         if self.added.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
-        if not text.isascii():  # a capital sigma has another lower case at a word's end, but not here
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+            return self._whole(text)
         known = self.chunks.get
-        return np.frombuffer(b"".join([known(c) or self._chunk(c)
-                                       for c in text.lower().replace("\n", " ").split(" ") if c]), self.dtype)
+        return np.frombuffer(b"".join([known(c) or self._chunk(c)  # lower() changes only A to Z in bytes
+                                       for c in text.encode().lower().replace(b"\n", b" ").split(b" ") if c]), self.dtype)
 
 
 @lru_cache(maxsize=2)
