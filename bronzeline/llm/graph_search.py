@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by inner product, on graphs built by NN-descent.
 
-Distinct vectors are dealt into shards of bounded size.  Each starts with random
-neighbours in its shard.  A round joins every vector's neighbours, and those that have it
-as a neighbour, with their short codes, scores them against each other, and keeps the best for each.
-Queries walk every shard's graph greedily from a few entries; what they meet is scored
-exactly, and the best of all shards are merged.
+Distinct vectors are placed in cells by nearness to centres that are fitted on a sample.  In each
+cell, vectors start with random neighbours.  A round joins every vector's neighbours, and those
+that have it as a neighbour, with their short codes, scores them against each other, and keeps
+the best for each.  Queries go to the cells with the nearest centres and walk their graphs
+greedily.  How many cells they need is measured: on clustered vectors a few, on vectors without
+structure most.
 """
 
 from __future__ import annotations
@@ -18,10 +19,38 @@ from pyspark.sql import functions as F
 from .storage import saved, table
 from .top_search import usable
 
-SHARD_ROWS = 8192
+#: Vectors of one graph; a cell with more is dealt into several graphs, which are all searched.
+GRAPH_ROWS = 8192
+#: Most vectors that the centres are fitted on (those with the smallest hashes), and how many each centre needs.
+SAMPLE, SAMPLE_PER_CELL = 20_000, 16
+#: Queries whose exact neighbours tell how many cells to search, and the share of neighbours these cells must hold.
+TRIALS, COVERED = 200, 0.98
 NEAR, CIRCLE, ROUNDS = 20, 16, 5
-ENTRIES, STEPS, EXPANDED = 256, 22, 16
-QUERIES_PER_BLOCK = 512
+ENTRIES, POOL, EXPANDED = 256, 96, 8
+QUERIES_PER_BLOCK = 4096
+
+
+def fit_centres(x: np.ndarray, n: int, turns: int = 8) -> np.ndarray:
+    """``n`` centres of the rows of ``x`` by k-means."""
+    centres = x[:n].copy()
+    for _ in range(turns):
+        own = nearest_centre(x, centres)
+        sums, size = np.zeros_like(centres), np.bincount(own, minlength=n)[:, None]
+        np.add.at(sums, own, x)
+        centres = np.where(size > 0, sums / np.maximum(size, 1), centres)
+    return centres
+
+
+def nearest_centre(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmax(x @ centres.T - (centres ** 2).sum(axis=1) / 2, axis=1)
+
+
+def matrix(vectors, width: int) -> np.ndarray:
+    """Vectors as rows of ``width`` components; shorter ones end in zeros."""
+    out = np.zeros((len(vectors), width))
+    for i, v in enumerate(vectors):
+        out[i, :len(v)] = v
+    return out
 
 
 def codes(vectors: pd.Series) -> list[bytes]:
@@ -32,25 +61,63 @@ def codes(vectors: pd.Series) -> list[bytes]:
     return [np.float64(s).tobytes() + c.tobytes() for s, c in zip(scale, small)]
 
 
-def index_nodes(vectors: DataFrame, most_copies: int) -> DataFrame:
-    """One node for each distinct vector (row, vec_id, vector), with its ``most_copies`` smallest ids.
+def distinct_vectors(vectors: DataFrame, width: int, most_copies: int) -> DataFrame:
+    """Each distinct vector once (same, vector, copies), with its ``most_copies`` smallest ids.
 
     More copies of one vector can't be among a query's best, as ties go to smaller ids.
     """
-    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
     padded = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
     same = Window.partitionBy("same").orderBy("vec_id", "row")
-    distinct = (vectors.withColumn("vector", padded).withColumn("same", F.xxhash64("vector"))
-                .withColumn("rank", F.row_number().over(same)).where(F.col("rank") <= most_copies)
-                .groupBy("same").agg(F.first("vector").alias("vector"), F.collect_list(F.struct("vec_id", "row")).alias("copies")))
-    distinct = saved(distinct, "graph-vectors")
-    shards = -(-distinct.count() // SHARD_ROWS) or 1
+    return saved(vectors.withColumn("vector", padded).withColumn("same", F.xxhash64("vector"))
+                 .withColumn("rank", F.row_number().over(same)).where(F.col("rank") <= most_copies)
+                 .groupBy("same").agg(F.first("vector").alias("vector"), F.collect_list(F.struct("vec_id", "row")).alias("copies")),
+                 "graph-vectors")
+
+
+def index_nodes(distinct: DataFrame, width: int) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """Nodes numbered within their graph (shard), the shards of each cell, and the cells' centres."""
+    cells = max(1, min(-(-distinct.count() // GRAPH_ROWS), SAMPLE // SAMPLE_PER_CELL))
+    sample = [r[0] for r in distinct.orderBy("same").limit(SAMPLE if cells > 1 else 1).select("vector").collect()]
+    centres = fit_centres(matrix(sample, width), cells) if sample else np.zeros((1, width))
+    cell = F.pandas_udf(lambda v: pd.Series(nearest_centre(np.stack(v.to_numpy()), centres)), "long")
+    placed = saved(distinct.withColumn("cell", cell("vector")), "graph-cells")
+    parts, first = [], 0
+    for r in placed.groupBy("cell").count().orderBy("cell").collect():  # at most SAMPLE / SAMPLE_PER_CELL rows
+        parts.append((r["cell"], first, -(-r["count"] // GRAPH_ROWS)))
+        first += parts[-1][2]
+    parts = F.broadcast(distinct.sparkSession.createDataFrame(parts, "cell long, first long, parts long"))
     shard = Window.partitionBy("shard")
     coded = F.pandas_udf(lambda v: pd.Series(codes(v)), "binary")
-    return saved(distinct.withColumn("shard", F.pmod("same", F.lit(shards)))
-                 .withColumn("place", F.row_number().over(shard.orderBy("same")) - 1).withColumn("n", F.count(F.lit(1)).over(shard))
-                 .withColumn("node", F.shiftleft("shard", 20) + F.col("place"))
-                 .select("node", "shard", "place", "n", "vector", "copies", coded("vector").alias("code")), "graph-nodes")
+    nodes = saved(placed.join(parts, "cell").withColumn("shard", F.col("first") + F.pmod("same", "parts"))
+                  .withColumn("place", F.row_number().over(shard.orderBy("same")) - 1).withColumn("n", F.count(F.lit(1)).over(shard))
+                  .withColumn("node", F.shiftleft("shard", 20) + F.col("place"))
+                  .select("node", "cell", "shard", "place", "n", "vector", "copies", coded("vector").alias("code")), "graph-nodes")
+    return nodes, parts, centres
+
+
+def cells_to_search(nodes: DataFrame, queries: DataFrame, centres: np.ndarray, k: int) -> int:
+    """How many of the nearest cells hold COVERED of the k exact neighbours of TRIALS queries."""
+    if len(centres) == 1:
+        return 1
+    trials = matrix([r[0] for r in queries.orderBy(F.xxhash64("row")).limit(TRIALS).select("vector").collect()], centres.shape[1])
+
+    def best(batches):
+        scores, cells = np.zeros((len(trials), 0)), np.zeros((len(trials), 0), np.int64)
+        for b in batches:
+            if len(b):
+                scores = np.hstack([scores, trials @ np.stack(b["vector"].to_numpy()).T])
+                cells = np.hstack([cells, np.tile(b["cell"].to_numpy(), (len(trials), 1))])
+                top = np.argsort(-scores, axis=1)[:, :k]
+                scores, cells = np.take_along_axis(scores, top, 1), np.take_along_axis(cells, top, 1)
+        yield pd.DataFrame({"trial": np.repeat(np.arange(len(trials)), scores.shape[1]), "score": scores.ravel(), "cell": cells.ravel()})
+
+    order = Window.partitionBy("trial").orderBy(F.desc("score"))
+    found = (nodes.select("vector", "cell").mapInPandas(best, "trial long, score double, cell long")
+             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("trial", "cell").toPandas())
+    if found.empty:
+        return 1
+    turn = np.argsort(np.argsort(-(trials @ centres.T), axis=1), axis=1)[found["trial"], found["cell"]]
+    return int(np.quantile(turn, COVERED, method="higher")) + 1
 
 
 def score_circles(batches):
@@ -95,28 +162,49 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     return graph
 
 
-def walk(queries: np.ndarray, vectors: np.ndarray, links: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def walk(queries: np.ndarray, vectors: np.ndarray, links: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Greedy search of one graph for all ``queries``: places and scores of the k best met, -1 and -inf if fewer.
 
-    ``links`` holds each vector's neighbours, filled up with the number of vectors.
+    ``links`` holds each vector's neighbours, filled up with the number of vectors.  A query keeps a pool of
+    the best it has met and follows their links until it has followed all.  The last value returned counts
+    the inner products.
     """
     n, m = len(vectors), len(queries)
-    rows, vectors = np.arange(m)[:, None], np.vstack([vectors, np.zeros(vectors.shape[1])])
     links = np.vstack([links, np.full(links.shape[1], n)])
-    scores, opened = np.full((m, n + 1), -np.inf), np.zeros((m, n + 1), bool)
     entries = np.linspace(0, n - 1, min(n, ENTRIES)).astype(np.int64)
-    scores[:, entries] = queries @ vectors[entries].T
-    for _ in range(STEPS):
-        open_scores = np.where(opened, -np.inf, scores)
-        best = np.argpartition(-open_scores, min(EXPANDED, n) - 1, axis=1)[:, :EXPANDED]
-        best = np.where(np.take_along_axis(open_scores, best, 1) > -np.inf, best, n)
-        opened[rows, best] = True
-        met = links[best].reshape(m, -1)
-        scores[rows, met] = np.einsum("ijk,ik->ij", vectors[met], queries, optimize=True)
-        scores[:, n] = -np.inf
-    top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-    found = np.take_along_axis(scores, top, 1)
-    return np.where(found > -np.inf, top, -1), found
+    size, scored = max(k, POOL), m * len(entries)
+    seen = np.zeros((m, n + 1), bool)
+    seen[:, entries], seen[:, n] = True, True
+    pool, scores, opened = np.full((m, size), n), np.full((m, size), -np.inf), np.zeros((m, size), bool)
+
+    def keep(at: np.ndarray, met: np.ndarray, met_scores: np.ndarray) -> None:
+        every = np.hstack([scores[at], met_scores])
+        best = np.argsort(-every, axis=1, kind="stable")[:, :size]
+        scores[at] = np.take_along_axis(every, best, 1)
+        pool[at] = np.take_along_axis(np.hstack([pool[at], met]), best, 1)
+        opened[at] = np.take_along_axis(np.hstack([opened[at], np.zeros(met.shape, bool)]), best, 1)
+
+    active = np.arange(m)
+    keep(active, np.tile(entries, (m, 1)), queries @ vectors[entries].T)
+    while True:
+        fresh = ~opened[active] & (pool[active] < n)
+        active, fresh = active[fresh.any(axis=1)], fresh[fresh.any(axis=1)]
+        if not len(active):
+            break
+        follow = fresh & (np.cumsum(fresh, axis=1) <= EXPANDED)  # pools are sorted, best first
+        opened[active] |= follow
+        first = np.argsort(~follow, axis=1, kind="stable")[:, :EXPANDED]
+        nodes = np.where(np.take_along_axis(follow, first, 1), np.take_along_axis(pool[active], first, 1), n)
+        met = np.sort(links[nodes].reshape(len(active), -1), axis=1)
+        new = ~seen[active[:, None], met]
+        new[:, 1:] &= met[:, 1:] != met[:, :-1]
+        at, _ = np.nonzero(new)
+        met_scores = np.full(met.shape, -np.inf)
+        met_scores[new] = np.einsum("ij,ij->i", vectors[met[new]], queries[active[at]])
+        seen[active[at], met[new]] = True
+        scored += len(at)
+        keep(active, np.where(new, met, n), met_scores)
+    return np.where(scores > -np.inf, pool, -1)[:, :k], scores[:, :k], scored
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -128,7 +216,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     """
     rows = saved(vectors.select(F.monotonically_increasing_id().alias("row"), "vec_id", "vector",
                                 F.coalesce(is_query, F.lit(False)).alias("is_query")), "graph-rows")
-    nodes = index_nodes(rows, k + 1)
+    width, queries = rows.agg(F.max(F.size("vector"))).first()[0] or 0, rows.where("is_query")
+    nodes, parts, centres = index_nodes(distinct_vectors(rows, width, k + 1), width)
     edges = neighbour_graph(nodes)
     place = lambda c: F.col(c).bitwiseAND((1 << 20) - 1)
     both = edges.select("node", "near").union(edges.select("near", "node"))
@@ -136,10 +225,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     linked = (both.distinct().withColumn("rank", F.row_number().over(few)).where(F.col("rank") <= 2 * NEAR)
               .groupBy("node").agg(F.collect_list(place("near")).alias("links")))
     graph = nodes.join(linked, "node", "left").select("node", "shard", "vector", "links")
-    shards, queries = [r[0] for r in nodes.agg(F.max("shard") + 1).collect()][0] or 1, rows.where("is_query")
-    blocks = -(-queries.count() // QUERIES_PER_BLOCK) or 1
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<long>"))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))).withColumn("shard", every(shards))
+
+    searched = cells_to_search(nodes, queries, centres, k)
+    near_cells = F.pandas_udf(lambda v: pd.Series(list(np.argsort(-(matrix(v, width) @ centres.T), axis=1)[:, :searched])), "array<long>")
+    asked = saved(queries.withColumn("cell", F.explode(near_cells("vector"))).join(parts, "cell")
+                  .withColumn("shard", F.explode(F.expr("sequence(first, first + parts - 1)")))
+                  .withColumn("block", F.floor((F.row_number().over(Window.partitionBy("shard").orderBy("row")) - 1) / QUERIES_PER_BLOCK))
+                  .select("row", "vec_id", "vector", "shard", "block"), "graph-asked")
+    # A graph is copied once for every QUERIES_PER_BLOCK queries that come to it.
+    blocks = asked.groupBy("shard").agg(F.max("block").alias("last"))
+    copied = graph.join(blocks, "shard").withColumn("block", F.explode(F.expr("sequence(0L, last)"))).drop("last")
 
     def search(q: pd.DataFrame, g: pd.DataFrame) -> pd.DataFrame:
         if q.empty or g.empty:
@@ -150,19 +245,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
             if near is not None:
                 links[i, :len(near)] = near
         out = []
-        for i in range(0, len(q), 64):
-            part = q.iloc[i:i + 64]
-            asked = np.zeros((len(part), x.shape[1]))
-            for j, v in enumerate(part["vector"]):
-                asked[j, :len(v)] = v
-            top, scores = walk(asked, x, links, k + 1)
-            there = top >= 0
-            of = np.nonzero(there)[0]
+        for i in range(0, len(q), 256):
+            part = q.iloc[i:i + 256]
+            top, scores, _ = walk(matrix(part["vector"], width), x, links, k + 1)
+            of = np.nonzero(top >= 0)[0]
             out.append(pd.DataFrame({"row": part["row"].to_numpy()[of], "query_id": part["vec_id"].to_numpy()[of],
-                                     "node": g["node"].to_numpy()[top[there]], "score": scores[there]}))
+                                     "node": g["node"].to_numpy()[top[top >= 0]], "score": scores[top >= 0]}))
         return pd.concat(out)
 
-    found = saved(asked.groupBy("block", "shard").cogroup(graph.withColumn("block", every(blocks)).groupBy("block", "shard"))
+    found = saved(asked.groupBy("shard", "block").cogroup(copied.groupBy("shard", "block"))
                   .applyInPandas(search, "row long, query_id long, node long, score double"), "graph-found")
     best = Window.partitionBy("row").orderBy(F.desc("score"), "node")
     found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")
