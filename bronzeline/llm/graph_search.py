@@ -26,7 +26,7 @@ SAMPLE, SAMPLE_PER_CELL = 20_000, 16
 #: Queries whose exact neighbours tell how many cells to search, and the share of neighbours these cells must hold.
 TRIALS, COVERED = 200, 0.98
 NEAR, CIRCLE, ROUNDS = 20, 16, 5
-ENTRIES, POOL, EXPANDED = 256, 96, 8
+ENTRIES, POOL, EXPANDED = 768, 224, 16
 QUERIES_PER_BLOCK = 4096
 
 

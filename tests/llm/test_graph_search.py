@@ -32,12 +32,21 @@ def test_cells_searched_follow_the_structure(spark, monkeypatch, spread, most_ce
     assert counted[0] <= most_cells
 
 
-def test_a_walk_scores_a_small_part_of_the_graph():
-    rng = np.random.default_rng(2)
-    x = rng.normal(size=(80, 32))[rng.integers(0, 80, 8000)] + 0.5 * rng.normal(size=(8000, 32))
+def test_clustered_vectors_are_found_by_scoring_few():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1000, 64))[rng.integers(0, 1000, 100_000)] + 0.5 * rng.normal(size=(100_000, 64))
     x /= np.linalg.norm(x, axis=1)[:, None]
-    links = np.argsort(-(x @ x.T), axis=1)[:, 1:21]
-    queries = np.arange(0, 8000, 80)
-    top, _, scored = graph_search.walk(x[queries], x, links, 11)
-    hits = [len(set(t.tolist()) & best) for t, best in zip(top, exact(x, queries, 10))]
-    assert np.mean(hits) >= 9 and scored / len(queries) < 0.2 * len(x)
+    queries = np.arange(0, len(x), 500)
+    best = exact(x, queries, 20)
+    centres = graph_search.fit_centres(x[:graph_search.SAMPLE], 13)
+    own, order = graph_search.nearest_centre(x, centres), np.argsort(-(x[queries] @ centres.T), axis=1)
+    found, scored = [[] for _ in queries], 0
+    for cell in range(13):
+        at, asked = np.flatnonzero(own == cell), np.flatnonzero((order[:, :5] == cell).any(axis=1))
+        links = np.argpartition(-(x[at] @ x[at].T), 21, axis=1)[:, :21]
+        top, scores, n = graph_search.walk(x[queries[asked]], x[at], links, 21)
+        scored += n
+        for i, places, values in zip(asked, top, scores):
+            found[i] += [(v, at[p]) for v, p in zip(values, places) if p >= 0 and at[p] != queries[i]]
+    hits = [len({p for _, p in sorted(f, reverse=True)[:20]} & b) for f, b in zip(found, best)]
+    assert np.mean(hits) >= 18 and scored / len(queries) < 0.1 * len(x)
