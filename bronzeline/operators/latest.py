@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_by_key(df: DataFrame, keys: list[tuple[str, Column]], order: list[Column],
+def latest_by_key(df: DataFrame, keys: list[tuple[str, Column]], order: list[Column | str],
                   columns: list[str], only: Column | None = None, counted: str | None = None) -> DataFrame:
     """One row per key value.
 
     ``keys``: (output name, key expression); ``order``: tie-break expressions,
-    most significant first; ``columns``: output columns in order, where a key
+    most significant first, of which columns given by name are carried only once; ``columns``: output columns in order, where a key
     name takes the key value and any other name that column of the winning row.
     ``only`` restricts the candidates to rows where it is true.  It is applied
     inside the aggregate rather than as a filter, so the optimizer cannot push
@@ -25,16 +25,18 @@ def latest_by_key(df: DataFrame, keys: list[tuple[str, Column]], order: list[Col
     ``counted`` names one more column: how many candidates the key had.
     """
     key_names = {k for k, _ in keys}
-    payload = [c for c in columns if c not in key_names]
-    candidate = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)],
-                         F.struct(*[F.col(c) for c in payload]).alias("row"))
+    held = {o: f"o{i}" for i, o in enumerate(order) if isinstance(o, str)}
+    payload = [c for c in columns if c not in key_names and c not in held]
+    candidate = F.struct(*[(F.col(o) if isinstance(o, str) else o).alias(f"o{i}") for i, o in enumerate(order)],
+                         *([F.struct(*[F.col(c) for c in payload]).alias("row")] if payload else []))
     if only is not None:
         candidate = F.when(only, candidate)
     grouped = df.groupBy(*[e.alias(k) for k, e in keys]).agg(
         F.max(candidate).alias("w"), *([F.count(candidate).alias(counted)] if counted else []))
     if only is not None:
         grouped = grouped.where(F.col("w").isNotNull())
-    return grouped.select(*[F.col(c) if c in key_names else F.col("w.row").getField(c).alias(c) for c in columns],
+    won = lambda c: F.col("w")[held[c]] if c in held else F.col("w.row").getField(c)
+    return grouped.select(*[F.col(c) if c in key_names else won(c).alias(c) for c in columns],
                           *([counted] if counted else []))
 
 

@@ -17,7 +17,7 @@ from bronzeline.operators.cleaning import clean_by_spec
 from bronzeline.operators.latest import latest_by_key, text_struct
 from bronzeline.session import new_dir
 from bronzeline.sinks.merge import read_keyed, upsert_by_key
-from bronzeline.sources.landing import read_raw, services_lines, split_services
+from bronzeline.sources.landing import read_raw, services_fields, services_lines, split_services
 from bronzeline.specs import (
     CORRUPT,
     DEMOGRAPHICS,
@@ -25,6 +25,7 @@ from bronzeline.specs import (
     LOCATIONS,
     POPULATION,
     SERVICES,
+    SERVICES_FIELDS,
     STATUS,
     TableSpec,
 )
@@ -37,43 +38,67 @@ def services_with_lineage(spark: SparkSession, root: str) -> DataFrame:
     return services_bronze(split_services(services_lines(spark, root)), lineage=True)
 
 
-def current_services(bronze: DataFrame, lineage: bool = False, counted: str | None = None) -> DataFrame:
-    """One row per (trimmed customer id, trimmed upper-cased quarter) among well-formed rows with an id.
+def current_services(lines: DataFrame, lineage: bool = False, counted: str | None = None) -> DataFrame:
+    """One row per (trimmed customer id, trimmed upper-cased quarter) among well-formed lines of valid dates with an id.
 
     The greatest ingest_date wins; ties go to the greatest source file_path,
     then line_no.  Other columns are the winner's bronze values; with
     ``lineage`` the winner's file_path and line_no are kept too, and ``counted`` names a column for
-    the number of such rows of the key.
+    the number of such lines of the key.  Lines compete as text, and only winners are cleaned.
     """
-    return latest_by_key(
-        bronze,
-        keys=[("customer_id", F.trim("customer_id")), ("quarter", rules.quarter_key("quarter"))],
-        order=[F.col(INGEST_DATE), F.col("file_path"), F.col("line_no")],
-        columns=SERVICES_COLUMNS + (list(LINEAGE) if lineage else []),
-        only=F.col(CORRUPT).isNull() & rules.non_empty_id("customer_id"), counted=counted)
+    newest = latest_by_key(
+        split_services(lines).where("date_valid"), keys=status_keys(), order=[INGEST_DATE, *LINEAGE],
+        columns=[INGEST_DATE, *LINEAGE, "line"],
+        only=(F.col("field_count") == SERVICES_FIELDS) & rules.non_empty_id("customer_id"), counted=counted)
+    keep = ((*LINEAGE,) if lineage else ()) + ((counted,) if counted else ())
+    fields = newest.select(INGEST_DATE, *keep, services_fields().alias("f")).select("f.*", INGEST_DATE, *keep)
+    return clean_by_spec(fields, SERVICES, keep=keep).withColumns(dict(status_keys()))
 
 
 def services_current_by_quarter(spark: SparkSession, root: str) -> DataFrame:
-    return current_services(services_with_lineage(spark, root))
+    return current_services(services_lines(spark, root))
 
 
-def _current(raw: DataFrame, table: TableSpec, keys: list[tuple[str, F.Column]],
-             require_id: bool = True) -> DataFrame:
+def _current(raw: DataFrame, table: TableSpec, keys: list[tuple[str, F.Column]]) -> DataFrame:
+    """The newest row of each key; ties go to the greatest raw fields, so rows compete as text and only winners are cleaned."""
     raw_cols = table.bronze_names + [INGEST_DATE]
-    rows = raw.select(*raw_cols, text_struct(raw_cols).alias("_raw"))
-    if require_id:
-        rows = rows.where(rules.non_empty_id("customer_id"))
-    cleaned = clean_by_spec(rows, table, keep=("_raw",))
-    return latest_by_key(cleaned, keys=keys, order=[F.col(INGEST_DATE), F.col("_raw")],
-                         columns=raw_cols)
+    rows = raw.select(*[F.col(c).cast("string").alias(c) for c in raw_cols]).where(rules.non_empty_id("customer_id"))
+    newest = latest_by_key(rows, keys=keys, order=[INGEST_DATE, *table.bronze_names], columns=raw_cols)
+    return clean_by_spec(newest, table)
 
 
 def keyed_rows(raw: DataFrame, table: TableSpec, keys: list[tuple[str, F.Column]]) -> DataFrame:
     """Cleaned rows with an id, keys normalised, plus ``_raw``: the raw fields as text for tie-breaks."""
+    return cleaned_current(keyed_raw(raw, table, keys), table, keep=("_raw",))
+
+
+def keyed_raw(raw: DataFrame, table: TableSpec, keys: list[tuple[str, F.Column]]) -> DataFrame:
+    """Rows with an id as their normalised keys, ``ingest_date`` and ``_raw``: all raw fields as text."""
     raw_cols = table.bronze_names + [INGEST_DATE]
-    rows = raw.select(*raw_cols, text_struct(raw_cols).alias("_raw")).where(rules.non_empty_id("customer_id"))
-    cleaned = clean_by_spec(rows, table, keep=("_raw",))
-    return cleaned.withColumns({k: e for k, e in keys}).select(*raw_cols, "_raw")
+    rows = raw.where(rules.non_empty_id("customer_id"))
+    return rows.select(*[e.alias(k) for k, e in keys], F.col(INGEST_DATE), text_struct(raw_cols).alias("_raw"))
+
+
+def cleaned_current(stored: DataFrame, table: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The bronze columns of :func:`keyed_raw` rows, with their normalised keys."""
+    given = [c for c in stored.columns if c != "_raw"]
+    fields = [F.col(c) if c in given else F.col("_raw")[c].alias(c) for c in table.bronze_names]
+    return clean_by_spec(stored.select(*fields, INGEST_DATE, *keep), table, keep=keep)
+
+
+def upsert_raw(spark: SparkSession, target: str, keyed: DataFrame, keys: list[str]) -> None:
+    """Merge rows of :func:`keyed_raw` into a stored table of such rows.
+
+    Per key the greatest (ingest_date, raw fields) wins.  Only raw fields are moved and stored, and readers clean them.
+    """
+    columns = [*keys, INGEST_DATE, "_raw"]
+    incoming = latest_by_key(keyed, keys=[(k, F.col(k)) for k in keys], order=[INGEST_DATE, "_raw"], columns=columns)
+    upsert_by_key(spark, target, incoming, keys, [INGEST_DATE, "_raw"], columns, reduced=True)
+
+
+def read_upserted(spark: SparkSession, target: str, table: TableSpec, keys: list[str]) -> DataFrame:
+    """The stored rows of :func:`upsert_raw` in the table's bronze columns."""
+    return cleaned_current(read_keyed(spark, target, [*keys, INGEST_DATE, "_raw"]), table)
 
 
 def upsert_table_current(spark: SparkSession, raw: DataFrame, table: TableSpec, keys: list[tuple[str, F.Column]],
@@ -85,17 +110,13 @@ def upsert_table_current(spark: SparkSession, raw: DataFrame, table: TableSpec,
     winner's raw fields, so later deliveries are judged by the same rule.
     """
     target = target or new_dir(spark, f"{table.name}_current")
-    raw_cols = table.bronze_names + [INGEST_DATE]
-    key_names = [k for k, _ in keys]
-    keyed = keyed_rows(raw, table, keys)
-    incoming = latest_by_key(keyed, keys=[(k, F.col(k)) for k in key_names],
-                             order=[F.col(INGEST_DATE), F.col("_raw")], columns=raw_cols + ["_raw"])
-    upsert_by_key(spark, target, incoming, key_names, [INGEST_DATE, "_raw"], raw_cols + ["_raw"], reduced=True)
-    return read_keyed(spark, target, raw_cols)
+    names = [k for k, _ in keys]
+    upsert_raw(spark, target, keyed_raw(raw, table, keys), names)
+    return read_upserted(spark, target, table, names)
 
 
 def status_keys() -> list[tuple[str, F.Column]]:
-    """Status key: trimmed customer id and trimmed, upper-cased quarter."""
+    """Services and status key: trimmed customer id and trimmed, upper-cased quarter."""
     return [("customer_id", F.trim("customer_id")), ("quarter", rules.quarter_key("quarter"))]
 
 
@@ -170,7 +191,7 @@ def services_current_upsert(spark: SparkSession, root: str, target: str | None =
     """
     target = target or new_dir(spark, "services_current")
     columns = SERVICES_COLUMNS + list(LINEAGE)
-    incoming = current_services(services_with_lineage(spark, root), lineage=True)
+    incoming = current_services(services_lines(spark, root), lineage=True)
     upsert_by_key(spark, target, incoming, ["customer_id", "quarter"], [INGEST_DATE, *LINEAGE], columns,
                   reduced=True)
     return read_keyed(spark, target, SERVICES_COLUMNS)

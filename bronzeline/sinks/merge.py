@@ -46,26 +46,28 @@ def upsert_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: li
                   columns: list[str], buckets: int = DEFAULT_BUCKETS, reduced: bool = False) -> None:
     """Merge ``incoming`` into ``table``: per key the row greatest in ``order`` wins, stored or new.
 
-    ``reduced`` says ``incoming`` already holds one row per key; a first
-    upsert into an empty table then needs no second aggregation.  The number of
-    buckets belongs to the table: another one than it was made with is an error.
+    ``reduced`` says ``incoming`` already holds one row per key and needs no aggregation of its own.
+    The number of buckets belongs to the table: another one than it was made with is an error.
     """
     manifest = _manifest(spark, table)
     if manifest and manifest[0]["buckets"] != buckets:
         raise ValueError(f"{table} has {manifest[0]['buckets']} buckets, not {buckets}")
     rows = incoming.select(*columns)
     schema = manifest[0]["schema"] if manifest else rows.schema.json()
-    folder = f"data-{uuid.uuid4().hex[:12]}"
+    folder, by = f"data-{uuid.uuid4().hex[:12]}", [(k, F.col(k)) for k in keys]
+    if not reduced:
+        rows = latest_by_key(rows, keys=by, order=order, columns=columns)
     if any(r["bucket"] is not None for r in manifest):
         # Written once: the incoming rows give the touched buckets and join the merge.
         rows = rows.checkpoint()
         touched = {r[0] for r in rows.select(bucket_of(keys, buckets)).distinct().collect()}
-        rows, reduced = _read_buckets(spark, table, manifest, touched).unionByName(rows), False
-    if not reduced:
-        rows = latest_by_key(rows, keys=[(k, F.col(k)) for k in keys], order=[F.col(o) for o in order], columns=columns)
-    # Rows are gathered by bucket, and a large bucket is written by several tasks.
-    (rows.withColumn(BUCKET, bucket_of(keys, buckets)).hint("rebalance", BUCKET)
-     .write.partitionBy(BUCKET).parquet(f"{table}/{folder}"))
+        both = _read_buckets(spark, table, manifest, touched).unionByName(rows).withColumn(BUCKET, bucket_of(keys, buckets))
+        # A key has two rows at most, so one shuffle by bucket serves both the merge and the write.
+        rows = latest_by_key(both.repartition(BUCKET), keys=[(BUCKET, F.col(BUCKET)), *by], order=order, columns=[*columns, BUCKET])
+    else:
+        # Rows are gathered by bucket, and a large bucket is written by several tasks.
+        rows = rows.withColumn(BUCKET, bucket_of(keys, buckets)).hint("rebalance", BUCKET)
+    rows.write.partitionBy(BUCKET).parquet(f"{table}/{folder}")
     written = [r[0] for r in spark.read.schema(f"{BUCKET} int").parquet(f"{table}/{folder}").distinct().collect()]
     now = {r["bucket"]: r["folder"] for r in manifest} | dict.fromkeys(written, folder) | {None: None}
     write_snapshot(spark.createDataFrame([(b, f, buckets, schema) for b, f in now.items()], MANIFEST).coalesce(1),

@@ -128,8 +128,8 @@ def keep_current(spark: SparkSession, paths: StreamPaths, max_files_per_trigger:
     passes on its keys whole, and of a key's rows the one that counts more records is the later one.  So a late or
     repeated file, another order of arrival or a replayed batch never leaves an older row in place.
     """
-    bronze = services_bronze(split_services(read_lines_stream(spark, paths.landing, max_files_per_trigger)), lineage=True)
-    changed = current_services(bronze, lineage=True, counted="records").select(*CURRENT_COLUMNS)
+    lines = read_lines_stream(spark, paths.landing, max_files_per_trigger)
+    changed = current_services(lines, lineage=True, counted="records").select(*CURRENT_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_by_key(spark, paths.current, batch, ["customer_id", "quarter"], ["records"], CURRENT_COLUMNS, reduced=True)

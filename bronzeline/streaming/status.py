@@ -1,8 +1,8 @@
 """Keep the current status table up to date while status rows stream in.
 
 Each micro-batch is reduced to the winner of each (trimmed customer id, trimmed
-upper-cased quarter) by ``max(struct(ingest_date, raw fields, row))``, then merged
-into the stored table with :func:`bronzeline.sinks.merge.upsert_by_key`, which judges
+upper-cased quarter), the greatest (ingest_date, raw fields), then merged
+into the stored table with :func:`bronzeline.plans.current.upsert_raw`, which judges
 stored and new rows by the same rule.  So the arrival order never matters,
 re-applying a batch changes nothing, and the stream keeps no state of its own.
 """
@@ -10,53 +10,26 @@ re-applying a batch changes nothing, and the stream keeps no state of its own.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bronzeline.functions import rules
-from bronzeline.operators.cleaning import clean_by_spec
-from bronzeline.operators.latest import text_struct
-from bronzeline.sinks.merge import read_keyed, upsert_by_key
+from bronzeline.plans.current import keyed_raw, read_upserted, status_keys, upsert_raw
 from bronzeline.specs import INGEST_DATE, STATUS
 
 RAW_COLUMNS = STATUS.bronze_names + [INGEST_DATE]
+KEYS = ["customer_id", "quarter"]
 RAW_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS)
 
 
-def keyed_status(raw: DataFrame) -> DataFrame:
-    """Cleaned status rows with normalised keys and their raw fields (for tie-breaks)."""
-    rows = raw.select(*RAW_COLUMNS, text_struct(RAW_COLUMNS).alias("_raw")).where(rules.non_empty_id("customer_id"))
-    cleaned = clean_by_spec(rows, STATUS, keep=("_raw",))
-    return (cleaned.withColumn("customer_id", F.trim("customer_id"))
-            .withColumn("quarter", rules.quarter_key("quarter")))
-
-
-def winners(keyed: DataFrame) -> DataFrame:
-    """One row per key: the greatest (ingest_date, raw fields); the same rule as the batch current table."""
-    payload = [c for c in RAW_COLUMNS if c not in ("customer_id", "quarter")]
-    pick = F.max(F.struct(F.col(INGEST_DATE).alias("o0"), F.col("_raw").alias("o1"),
-                          F.struct(*payload, "_raw").alias("row")))
-    g = keyed.groupBy("customer_id", "quarter").agg(pick.alias("w"))
-    return g.select("customer_id", "quarter", *[F.col("w.row").getField(c).alias(c) for c in payload + ["_raw"]]) \
-        .select(*RAW_COLUMNS, "_raw")
-
-
-def merge_into(spark: SparkSession, table: str, changed: DataFrame) -> None:
-    """Merge a micro-batch's changed keys into the stored current table (touched buckets only)."""
-    upsert_by_key(spark, table, changed, ["customer_id", "quarter"], [INGEST_DATE, "_raw"], RAW_COLUMNS + ["_raw"],
-                  reduced=True)
-
-
 def status_upsert_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge arriving status rows into the current status table, newest delivery winning."""
     reader = spark.readStream.schema(RAW_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = keyed_status(reader.load(landing))
+    rows = keyed_raw(reader.load(landing), STATUS, status_keys())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, table, winners(batch))
+        upsert_raw(spark, table, batch, KEYS)
 
     w = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -65,4 +38,4 @@ def status_upsert_stream(spark: SparkSession, landing: str, table: str, checkpoi
 
 def read_current_status(spark: SparkSession, table: str) -> DataFrame:
     """The stored current status table in its bronze columns."""
-    return read_keyed(spark, table, RAW_COLUMNS)
+    return read_upserted(spark, table, STATUS, KEYS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bronzeline.operators import cleaning
 from bronzeline.operators.bronze import services_bronze_from_lines, table_bronze
+from bronzeline.operators.latest import latest_by_key
 from bronzeline.specs import BOM, CORRUPT, POPULATION, SERVICES, SERVICES_HEADER, STATUS
 
 
@@ -103,3 +104,9 @@ def test_binding_by_each_files_own_header(spark, tmp_path):
     assert new.internet_type == "Cable" and old.internet_type is None
     assert new.contract == old.contract == "Month-to-Month" and old.monthly_charge == 71.59
     assert got[("2024-04-02", False)].tenure_in_months is None
+
+
+def test_order_columns_given_by_name_are_carried_once(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", None, "z")], "k string, at int, v string")
+    newest = latest_by_key(rows, keys=[("k", F.col("k"))], order=["at"], columns=["k", "at", "v"])
+    assert sorted(tuple(r) for r in newest.collect()) == [("a", 2, "y"), ("b", None, "z")]

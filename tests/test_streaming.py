@@ -66,3 +66,13 @@ def test_status_stream_keeps_the_newest_delivery_in_any_order(spark):
            for r in st.read_current_status(spark, table).collect()}
     # Same date twice for C1/Q1: the greater raw fields win ("C1 " sorts after "C1").
     assert got == {("C1", "Q1"): (5, "2024-05-01"), ("C2", "Q2"): (3, "2024-04-01")}
+
+
+def test_stored_status_holds_each_raw_field_once_and_no_cleaned_copy(spark):
+    root = new_dir(spark, "status-stored-test")
+    row = tuple("2024-05-01" if c == "ingest_date" else "1" for c in st.RAW_COLUMNS)
+    spark.createDataFrame([row], st.RAW_SCHEMA).write.parquet(f"{root}/landing")
+    svc.run_to_end(st.status_upsert_stream(spark, f"{root}/landing", f"{root}/current", f"{root}/_cp"))
+    stored = spark.read.parquet(f"{root}/current/data-*")
+    assert set(stored.columns) - {"_bucket"} == {"customer_id", "quarter", "ingest_date", "_raw"}
+    assert st.read_current_status(spark, f"{root}/current").first().churn_value == 1
