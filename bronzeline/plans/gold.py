@@ -38,28 +38,44 @@ def gold_churn_cube(spark: SparkSession, root: str, target: str | None = None) -
     """Customers, churn and charges for every combination of CUBE columns, with all subtotals.
 
     ``grouped_by`` names the columns of a row's grouping; the others are NULL.  A customer
-    counts once per group: rows are first combined per group and customer, so
-    no distinct count is needed.  The table is published as a new snapshot under ``target``.
+    counts once per group, however many quarters it has.  The table is published as a new snapshot under ``target``.
     """
     svc = services_current_by_quarter(spark, root).select(
         "customer_id", "quarter", rules.normalised_text("contract").alias("contract"),
         rules.normalised_text("internet_type").alias("internet_type"), "monthly_charge")
     st = status_current_by_quarter(spark, root).select("customer_id", "quarter", "churn_value")
     loc = locations_current(spark, root).select("customer_id", rules.normalised_text("state").alias("state"))
-    base = svc.join(st, ["customer_id", "quarter"], "left").join(loc, "customer_id", "left")
-    sets = [[*map(F.col, some), F.col("customer_id")] for n in range(len(CUBE) + 1) for some in combinations(CUBE, n)]
-    per_customer = base.groupingSets(sets, *CUBE, "customer_id").agg(
-        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]).alias("grouped_by"),
-        F.coalesce(F.max(F.col("churn_value") == 1), F.lit(False)).alias("left"),
-        F.sum(F.coalesce("monthly_charge", F.lit(0.0))).alias("charges"))
-    cube = per_customer.groupBy("grouped_by", *CUBE).agg(
-        F.count(F.lit(1)).alias("customers"), F.count_if("left").alias("churned"), F.sum("charges").alias("charges"))
-    cube = cube.select("grouped_by", *CUBE, "customers", "churned",
-                       (F.col("churned") / F.col("customers")).alias("churn_rate"), "charges")
+    cube = churn_cube(svc.join(st, ["customer_id", "quarter"], "left").join(loc, "customer_id", "left"))
     target = target or new_dir(spark, "gold_churn")
     return read_snapshot(spark, target, write_snapshot(cube, target))
 
 
+def churn_cube(base: DataFrame) -> DataFrame:
+    """The cube of ``base`` rows: a customer's quarter with churn_value, monthly_charge and the CUBE columns.
+
+    A customer has one row per quarter and one state, so only contract and internet type take a grouping by customer.
+    All other subtotals are sums of groups.
+    """
+    cuts = [list(some) for n in range(3) for some in combinations(CUBE[1:3], n)]
+    sets = [CUBE, *[[*some, "state", "customer_id"] for some in cuts]]
+    leavers = F.count_if(F.col("churn_value") == 1)
+    by_customer = F.grouping("customer_id") == 0
+    counted = base.groupingSets([[F.col(c) for c in some] for some in sets], *CUBE, "customer_id").agg(
+        F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE]).alias("of"),
+        F.when(by_customer, 1).otherwise(F.count(F.lit(1))).alias("customers"),
+        F.when(by_customer, F.least(leavers, F.lit(1))).otherwise(leavers).alias("churned"),
+        F.sum(F.coalesce("monthly_charge", F.lit(0.0))).alias("charges"))
+    sums = [F.sum(c).alias(c) for c in ("customers", "churned", "charges")]
+    subtotals = {",".join(CUBE): [["quarter", *some] for n in range(4) for some in combinations(CUBE[1:], n)]}
+    subtotals |= {",".join([*some, "state"]): [[*some, "state"], some] for some in cuts}
+    of = F.create_map(*[x for k, some in subtotals.items() for x in (F.lit(k), F.array(*[F.lit(",".join(s)) for s in some]))])
+    cube = (counted.groupBy("of", *CUBE).agg(*sums).withColumn("grouped_by", F.explode(of[F.col("of")]))
+            .withColumns({c: F.when(F.array_contains(F.split("grouped_by", ","), c), F.col(c)) for c in CUBE})
+            .groupBy("grouped_by", *CUBE).agg(*sums))
+    return cube.select("grouped_by", *CUBE, "customers", "churned",
+                       (F.col("churned") / F.col("customers")).alias("churn_rate"), "charges")
+
+
 def churn_survival_curve(spark: SparkSession, root: str) -> DataFrame:
     """Kaplan-Meier estimate, per contract, of the share of customers still subscribed after each month of tenure.
 

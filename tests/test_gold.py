@@ -47,6 +47,20 @@ def test_cube_has_all_subtotals(spark, landing):
     assert len({r[0] for r in rows}) == 16
 
 
+def test_customers_are_repeated_only_for_contract_and_internet_type(spark):
+    rows = [("a", "Q1", "x", "dsl", "s", 1, 10.0), ("a", "Q2", "x", "cable", "s", 0, 5.0), ("b", None, None, "dsl", None, None, None)]
+    cube = gold.churn_cube(spark.createDataFrame(
+        rows, "customer_id string, quarter string, contract string, internet_type string, state string, churn_value int, monthly_charge double"))
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in cube.collect()}
+    assert got["", None, None, None, None] == (2, 1, 0.5, 15.0)
+    assert got["contract", None, "x", None, None] == (1, 1, 1.0, 15.0)
+    assert got["internet_type", None, None, "dsl", None] == (2, 1, 0.5, 10.0)
+    assert got["quarter,state", "Q2", None, None, "s"] == (1, 0, 0.0, 5.0)
+    assert len({k[0] for k in got}) == 16
+    expand = next(line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line)
+    assert expand.count("], [") == 5
+
+
 def test_survival_counts_current_customers_while_observed(spark, landing):
     rows = sorted(tuple(r) for r in gold.churn_survival_curve(spark, landing).collect())
     assert [r[:5] for r in rows] == [("one year", 3, 3, 1, 0), ("one year", 5, 2, 0, 2)]
