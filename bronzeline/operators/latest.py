@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 
 def latest_by_key(df: DataFrame, keys: list[tuple[str, Column]], order: list[Column | str],
-                  columns: list[str], only: Column | None = None, counted: str | None = None) -> DataFrame:
+                  columns: list[str], only: Column | None = None, counted: str | None = None,
+                  summed: str | None = None) -> DataFrame:
     """One row per key value.
 
     ``keys``: (output name, key expression); ``order``: tie-break expressions,
@@ -22,21 +23,23 @@ def latest_by_key(df: DataFrame, keys: list[tuple[str, Column]], order: list[Col
     ``only`` restricts the candidates to rows where it is true.  It is applied
     inside the aggregate rather than as a filter, so the optimizer cannot push
     it below the projection that parses the rows and parse them twice.
-    ``counted`` names one more column: how many candidates the key had.
+    ``counted`` names one more column: how many candidates the key had.  The column ``summed`` is
+    the sum over a key's rows, not the winner's value.
     """
     key_names = {k for k, _ in keys}
     held = {o: f"o{i}" for i, o in enumerate(order) if isinstance(o, str)}
-    payload = [c for c in columns if c not in key_names and c not in held]
+    payload = [c for c in columns if c not in key_names and c not in held and c != summed]
     candidate = F.struct(*[(F.col(o) if isinstance(o, str) else o).alias(f"o{i}") for i, o in enumerate(order)],
                          *([F.struct(*[F.col(c) for c in payload]).alias("row")] if payload else []))
     if only is not None:
         candidate = F.when(only, candidate)
     grouped = df.groupBy(*[e.alias(k) for k, e in keys]).agg(
-        F.max(candidate).alias("w"), *([F.count(candidate).alias(counted)] if counted else []))
+        F.max(candidate).alias("w"), *([F.count(candidate).alias(counted)] if counted else []),
+        *([F.sum(summed).alias(summed)] if summed else []))
     if only is not None:
         grouped = grouped.where(F.col("w").isNotNull())
     won = lambda c: F.col("w")[held[c]] if c in held else F.col("w.row").getField(c)
-    return grouped.select(*[F.col(c) if c in key_names else won(c).alias(c) for c in columns],
+    return grouped.select(*[F.col(c) if c in key_names or c == summed else won(c).alias(c) for c in columns],
                           *([counted] if counted else []))
 
 

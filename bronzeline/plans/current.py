@@ -38,23 +38,32 @@ def services_with_lineage(spark: SparkSession, root: str) -> DataFrame:
     return services_bronze(split_services(services_lines(spark, root)), lineage=True)
 
 
-def current_services(lines: DataFrame, lineage: bool = False, counted: str | None = None) -> DataFrame:
-    """One row per (trimmed customer id, trimmed upper-cased quarter) among well-formed lines of valid dates with an id.
+def newest_services_lines(lines: DataFrame, counted: str | None = None) -> DataFrame:
+    """The newest line per (trimmed customer id, trimmed upper-cased quarter) among well-formed ones of valid dates with an id.
 
-    The greatest ingest_date wins; ties go to the greatest source file_path,
-    then line_no.  Other columns are the winner's bronze values; with
-    ``lineage`` the winner's file_path and line_no are kept too, and ``counted`` names a column for
-    the number of such lines of the key.  Lines compete as text, and only winners are cleaned.
+    The greatest ingest_date wins; ties go to the greatest source file_path, then line_no.  ``counted`` names a column
+    for the number of such lines of the key.
     """
-    newest = latest_by_key(
+    return latest_by_key(
         split_services(lines).where("date_valid"), keys=status_keys(), order=[INGEST_DATE, *LINEAGE],
-        columns=[INGEST_DATE, *LINEAGE, "line"],
+        columns=["customer_id", "quarter", INGEST_DATE, *LINEAGE, "line"],
         only=(F.col("field_count") == SERVICES_FIELDS) & rules.non_empty_id("customer_id"), counted=counted)
-    keep = ((*LINEAGE,) if lineage else ()) + ((counted,) if counted else ())
+
+
+def cleaned_services(newest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The bronze values of :func:`newest_services_lines` with their normalised keys, ``ingest_date`` and ``keep``."""
     fields = newest.select(INGEST_DATE, *keep, services_fields().alias("f")).select("f.*", INGEST_DATE, *keep)
     return clean_by_spec(fields, SERVICES, keep=keep).withColumns(dict(status_keys()))
 
 
+def current_services(lines: DataFrame, lineage: bool = False) -> DataFrame:
+    """The newest services row per customer and quarter, with its file_path and line_no if ``lineage``.
+
+    Lines compete as text, and only winners are cleaned.
+    """
+    return cleaned_services(newest_services_lines(lines), keep=LINEAGE if lineage else ())
+
+
 def services_current_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return current_services(services_lines(spark, root))
 

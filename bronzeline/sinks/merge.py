@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bronzeline.operators.latest import latest_by_key
-from bronzeline.sinks.snapshots import read_latest, write_snapshot
+from bronzeline.sinks.snapshots import complete_versions, read_latest, write_snapshot
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -43,12 +43,17 @@ def _read_buckets(spark: SparkSession, table: str, manifest: list, wanted: set[i
 
 
 def upsert_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: list[str], order: list[str],
-                  columns: list[str], buckets: int = DEFAULT_BUCKETS, reduced: bool = False) -> None:
+                  columns: list[str], buckets: int = DEFAULT_BUCKETS, reduced: bool = False, summed: str | None = None,
+                  batch: int | None = None) -> None:
     """Merge ``incoming`` into ``table``: per key the row greatest in ``order`` wins, stored or new.
 
     ``reduced`` says ``incoming`` already holds one row per key and needs no aggregation of its own.
+    The column ``summed`` adds up over stored and new rows, whichever wins; ``incoming`` must be reduced then.
+    ``batch`` is the growing number of a stream's batch: one that the table already holds changes nothing.
     The number of buckets belongs to the table: another one than it was made with is an error.
     """
+    if batch is not None and batch <= max(complete_versions(spark, f"{table}/_manifest"), default=-1):
+        return
     manifest = _manifest(spark, table)
     if manifest and manifest[0]["buckets"] != buckets:
         raise ValueError(f"{table} has {manifest[0]['buckets']} buckets, not {buckets}")
@@ -63,7 +68,7 @@ def upsert_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: li
         touched = {r[0] for r in rows.select(bucket_of(keys, buckets)).distinct().collect()}
         both = _read_buckets(spark, table, manifest, touched).unionByName(rows).withColumn(BUCKET, bucket_of(keys, buckets))
         # A key has two rows at most, so one shuffle by bucket serves both the merge and the write.
-        rows = latest_by_key(both.repartition(BUCKET), keys=[(BUCKET, F.col(BUCKET)), *by], order=order, columns=[*columns, BUCKET])
+        rows = latest_by_key(both.repartition(BUCKET), keys=[(BUCKET, F.col(BUCKET)), *by], order=order, columns=[*columns, BUCKET], summed=summed)
     else:
         # Rows are gathered by bucket, and a large bucket is written by several tasks.
         rows = rows.withColumn(BUCKET, bucket_of(keys, buckets)).hint("rebalance", BUCKET)
@@ -71,7 +76,7 @@ def upsert_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: li
     written = [r[0] for r in spark.read.schema(f"{BUCKET} int").parquet(f"{table}/{folder}").distinct().collect()]
     now = {r["bucket"]: r["folder"] for r in manifest} | dict.fromkeys(written, folder) | {None: None}
     write_snapshot(spark.createDataFrame([(b, f, buckets, schema) for b, f in now.items()], MANIFEST).coalesce(1),
-                   f"{table}/_manifest")
+                   f"{table}/_manifest", version=batch)
 
 
 def read_keyed(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bronzeline.functions import rules
-from bronzeline.operators.bronze import services_bronze
+from bronzeline.operators.bronze import LINEAGE, services_bronze
 from bronzeline.plans.bronze import invalid_date_lines
-from bronzeline.plans.current import SERVICES_COLUMNS, current_services
+from bronzeline.plans.current import cleaned_services, newest_services_lines
 from bronzeline.sinks.merge import read_keyed, upsert_by_key
 from bronzeline.sinks.snapshots import write_snapshot
 from bronzeline.sources.landing import split_services, with_folder
@@ -117,28 +117,32 @@ def count_lines_per_date(spark: SparkSession, paths: StreamPaths, max_files_per_
             .outputMode("complete").foreachBatch(publish).start())
 
 
-CURRENT_COLUMNS = [*SERVICES_COLUMNS, "file_path", "records"]
+KEYS = ["customer_id", "quarter"]
+NEWEST = [INGEST_DATE, *LINEAGE]
 
 
 def keep_current(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
     """Keep one row per customer and quarter: the newest record, its file, and how many valid ``records`` arrived.
 
-    Winner and count are a streaming aggregation, whose state holds each file once.  A micro-batch
-    passes on its keys whole, and of a key's rows the one that counts more records is the later one.  So a late or
-    repeated file, another order of arrival or a replayed batch never leaves an older row in place.
+    Each micro-batch is reduced to one line for each key and merged into the stored table by the rule that chose it; the counts
+    add up.  So a late or repeated file or another order of arrival never leaves an older row in place.  The table remembers
+    the batches that it holds, so a replayed one adds nothing: it belongs to its checkpoint, and both are begun anew together.
     """
     lines = read_lines_stream(spark, paths.landing, max_files_per_trigger)
-    changed = current_services(lines, lineage=True, counted="records").select(*CURRENT_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(spark, paths.current, batch, ["customer_id", "quarter"], ["records"], CURRENT_COLUMNS, reduced=True)
+        newest = newest_services_lines(batch, counted="records")
+        upsert_by_key(spark, paths.current, newest, KEYS, NEWEST, [*KEYS, *NEWEST, "line", "records"], reduced=True,
+                      summed="records", batch=batch_id)
 
-    return _start(changed, f"{paths.checkpoints}/current", available_now).outputMode("update").foreachBatch(merge).start()
+    return _start(lines, f"{paths.checkpoints}/current", available_now).foreachBatch(merge).start()
 
 
 def read_current(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return read_keyed(spark, paths.current, CURRENT_COLUMNS)
+    """The stored lines in the services columns, with ``file_path`` and ``records``."""
+    stored = read_keyed(spark, paths.current, [*KEYS, *NEWEST, "line", "records"])
+    return cleaned_services(stored, keep=("file_path", "records"))
 
 
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from bronzeline.plans.bronze import SERVICES_BRONZE_DDL
 from bronzeline.session import new_dir
-from bronzeline.sinks.snapshots import read_latest
+from bronzeline.sinks.merge import read_keyed, upsert_by_key
+from bronzeline.sinks.snapshots import path_exists, read_latest
 from bronzeline.sinks.writes import read_table
 from bronzeline.specs import SERVICES_HEADER
 from bronzeline.streaming import services as svc
@@ -76,3 +77,24 @@ def test_stored_status_holds_each_raw_field_once_and_no_cleaned_copy(spark):
     stored = spark.read.parquet(f"{root}/current/data-*")
     assert set(stored.columns) - {"_bucket"} == {"customer_id", "quarter", "ingest_date", "_raw"}
     assert st.read_current_status(spark, f"{root}/current").first().churn_value == 1
+
+
+def test_current_services_count_each_batch_once_without_stream_state(spark):
+    root = new_dir(spark, "current-test")
+    paths = svc.paths_under(f"{root}/landing", root)
+    old, short = GOOD.replace("Month-to-Month", "One Year"), GOOD.replace("8920-UYROS", "")
+    _land(spark, paths.landing, _file("2024-04-02", "a.csv", [GOOD, GOOD, SHORT]))
+    svc.run_to_end(svc.keep_current(spark, paths))
+    _land(spark, paths.landing, _file("2024-04-01", "late.csv", [old, short]))
+    svc.run_to_end(svc.keep_current(spark, paths))
+    got = [(r.customer_id, r.contract, r.ingest_date, r.file_path[-5:], r.records) for r in svc.read_current(spark, paths).collect()]
+    assert got == [("8920-UYROS", "Month-to-Month", "2024-04-02", "a.csv", 3)]
+    assert not path_exists(spark, f"{paths.checkpoints}/current/state")
+
+
+def test_a_replayed_batch_adds_nothing(spark):
+    table = new_dir(spark, "replayed-test")
+    rows = spark.createDataFrame([("a", 1, 2)], "k string, v int, n long")
+    for batch in (0, 1, 1, 0):
+        upsert_by_key(spark, table, rows, ["k"], ["v"], ["k", "v", "n"], reduced=True, summed="n", batch=batch)
+    assert [tuple(r) for r in read_keyed(spark, table, ["k", "v", "n"]).collect()] == [("a", 1, 4)]
