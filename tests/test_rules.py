@@ -44,6 +44,7 @@ def test_integer(spark, text, expected):
 @pytest.mark.parametrize("text, expected", [
     ("2024-01-31", True), ("2024-02-29", True), ("2023-02-29", False), ("2024-13-01", False),
     ("2024-02-30", False), ("2024-2-3", False), ("20240101", False), ("", False), (None, False),
+    ("2024-01-01\n", False), ("2024-1-01 ", False), ("0000-01-01", False),
 ])
 def test_calendar_date(spark, text, expected):
     assert _one(spark, rules.is_calendar_date, [text]) == [expected]
