@@ -38,15 +38,17 @@ def services_with_lineage(spark: SparkSession, root: str) -> DataFrame:
     return services_bronze(split_services(services_lines(spark, root)), lineage=True)
 
 
-def newest_services_lines(lines: DataFrame, counted: str | None = None) -> DataFrame:
+def newest_services_lines(lines: DataFrame, counted: str | None = None, keys: list[tuple[str, F.Column]] | None = None,
+                          first: list[F.Column] | None = None) -> DataFrame:
     """The newest line per (trimmed customer id, trimmed upper-cased quarter) among well-formed ones of valid dates with an id.
 
     The greatest ingest_date wins; ties go to the greatest source file_path, then line_no.  ``counted`` names a column
-    for the number of such lines of the key.
+    for the number of such lines of the key.  Other ``keys`` may be given, and values that count before the date (``first``).
     """
+    keys = keys or status_keys()
     return latest_by_key(
-        split_services(lines).where("date_valid"), keys=status_keys(), order=[INGEST_DATE, *LINEAGE],
-        columns=["customer_id", "quarter", INGEST_DATE, *LINEAGE, "line"],
+        split_services(lines).where("date_valid"), keys=keys, order=[*(first or []), INGEST_DATE, *LINEAGE],
+        columns=[*[k for k, _ in keys], INGEST_DATE, *LINEAGE, "line"],
         only=(F.col("field_count") == SERVICES_FIELDS) & rules.non_empty_id("customer_id"), counted=counted)
 
 
@@ -68,6 +70,14 @@ def services_current_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return current_services(services_lines(spark, root))
 
 
+def latest_services(lines: DataFrame) -> DataFrame:
+    """Per customer, its current services row of the greatest quarter (text order, NULL lowest).
+
+    One aggregate finds a customer's line among all its quarters, so only that line is moved and cleaned.
+    """
+    return cleaned_services(newest_services_lines(lines, keys=customer_key(), first=[rules.quarter_key("quarter")]))
+
+
 def _current(raw: DataFrame, table: TableSpec, keys: list[tuple[str, F.Column]]) -> DataFrame:
     """The newest row of each key; ties go to the greatest raw fields, so rows compete as text and only winners are cleaned."""
     raw_cols = table.bronze_names + [INGEST_DATE]

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from bronzeline.functions import rules
 from bronzeline.operators.latest import latest_by_key
-from bronzeline.plans.analytics import latest_quarter_rows, latest_with_churn
+from bronzeline.plans.analytics import latest_with_churn
 from bronzeline.plans.current import (
+    latest_services,
     locations_current,
     services_current_by_quarter,
     services_with_lineage,
@@ -25,6 +26,7 @@ from bronzeline.plans.current import (
 )
 from bronzeline.session import new_dir, shared_root
 from bronzeline.sinks.snapshots import read_snapshot, write_snapshot
+from bronzeline.sources.landing import services_lines
 from bronzeline.specs import CORRUPT, INGEST_DATE
 
 CUBE = ["quarter", "contract", "internet_type", "state"]
@@ -165,7 +167,7 @@ def customer_segments(spark: SparkSession, root: str, k: int = 5, tries: int = 3
     """
     addons = sum((F.when(F.col(c), 1).otherwise(0) for c in ADDONS), F.lit(0))
     shared_root(spark)
-    rows = (latest_quarter_rows(services_current_by_quarter(spark, root))
+    rows = (latest_services(services_lines(spark, root))
             .select("customer_id", *FEATURES[:3], addons.alias("addons")).checkpoint())
     stats = rows.agg(*[F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("deviation")).alias(c) for c in FEATURES]).first()
     if stats["addons"]["mean"] is None:

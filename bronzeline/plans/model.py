@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzeline.functions import rules
-from bronzeline.plans.analytics import latest_quarter_rows
 from bronzeline.session import shared_root
 from bronzeline.plans.current import (
     demographics_current,
-    services_current_by_quarter,
+    latest_services,
     status_current_by_quarter,
 )
+from bronzeline.sources.landing import services_lines
 
 CATEGORICAL = ["contract", "internet_type"]
 NUMERIC = ["tenure_in_months", "monthly_charge", "age", "mean_satisfaction"]
@@ -39,7 +39,7 @@ def churn_features(spark: SparkSession, root: str) -> DataFrame:
     labels = st.groupBy("customer_id").agg(
         F.coalesce(F.max(F.col("churn_value") == 1), F.lit(False)).alias("churned"),
         F.avg("satisfaction_score").alias("mean_satisfaction"))
-    latest = latest_quarter_rows(services_current_by_quarter(spark, root)).select(
+    latest = latest_services(services_lines(spark, root)).select(
         "customer_id", rules.normalised_text("contract").alias("contract"),
         rules.normalised_text("internet_type").alias("internet_type"), "tenure_in_months", "monthly_charge")
     demo = demographics_current(spark, root).select("customer_id", "age")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from bronzeline.plans import gold
+from bronzeline.plans.current import latest_services
 from bronzeline.session import new_dir
 from bronzeline.specs import LOCATIONS, SERVICES, SERVICES_HEADER, STATUS
 
@@ -39,6 +40,18 @@ def _rows(df):
     return {tuple(r) for r in df.collect()}
 
 
+def test_latest_services_take_one_aggregate(spark):
+    rows = [("2024-01-10", "a", "Q1", "1"), ("2024-03-02", " a", "Q1", "2"), ("2024-01-10", "a", "q2 ", "3"), ("2024-01-09", "a", "Q2", "4"),
+            ("2024-01-10", "b", "", "5"), ("2024-01-10", "", "Q4", "6")]
+    values = [{"customer_id": c, "quarter": q, "monthly_charge": m} for _, c, q, m in rows]
+    lines = [(f"raw/ingest_date={r[0]}/a.csv", i + 2, ";".join(v.get(c, "") for c in SERVICES.bronze_names))
+             for i, (r, v) in enumerate(zip(rows, values))]
+    latest = latest_services(spark.createDataFrame(lines, "file_path string, line_no int, line string"))
+    assert _rows(latest.select("customer_id", "quarter", "monthly_charge", "ingest_date")) == {
+        ("a", "Q2", 3.0, "2024-01-10"), ("b", None, 5.0, "2024-01-10")}
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_cube_has_all_subtotals(spark, landing):
     rows = _rows(gold.gold_churn_cube(spark, landing))
     assert ("", None, None, None, None, 4, 1, 0.25, 32.5) in rows
