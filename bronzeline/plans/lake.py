@@ -126,19 +126,23 @@ def customer_of(table: str) -> Column:
     return F.trim(F.from_csv("line", "customer_id string", SERVICES_CSV_OPTIONS)["customer_id"])
 
 
-def erase_customers(lake: Lake, customers: DataFrame) -> int:
+def erase_customers(lake: Lake, customers: DataFrame, broadcast_ids: int = 2_000_000) -> int:
     """Remove every row of ``customers`` (customer_id) from the bronze tables and the quarantine, in one version.
 
     Only dates that hold such rows are rewritten.  Rows without an id stay.  Earlier versions keep the rows until they end.
+    Up to ``broadcast_ids`` customers are sent to every task, so that rows stay with their date's files and none is shuffled.
     """
     after, ids = lake.version(), customers.select(F.col("customer_id").alias("_id")).distinct().checkpoint()
+    in_place = ids.count() <= broadcast_ids
+    if in_place:
+        ids = F.broadcast(ids)
     parts, added, removed = lake.parts(after), [], []
     for table in (*CUSTOMER_TABLES, QUARANTINE):
         of = customer_of(table) == F.col("_id")
         touched = {r[0] for r in read_lake(lake, table, parts=parts).join(ids, of, "left_semi").select(INGEST_DATE).distinct().collect()}
         old = [p for p in parts if p.table_name == table and p.ingest_date in touched]
         if old:
-            added += lake.write(table, read_lake(lake, table, parts=old).join(ids, of, "left_anti"))
+            added += lake.write(table, read_lake(lake, table, parts=old).join(ids, of, "left_anti"), gathered=in_place)
             removed += old
     return lake.publish("erase", added, removed, after)
 

@@ -112,6 +112,26 @@ def test_erasure_removes_every_trace_and_survives_a_stop(spark, small, monkeypat
     assert sum(r["removed"] for r in jobs.erasure_report(lake, jobs.erase_customers(lake, gone)).collect()) == 0
 
 
+@pytest.mark.parametrize("limit, shuffles", [(1, False), (0, True)])
+def test_few_erased_customers_shuffle_no_rows(spark, lake, monkeypatch, limit, shuffles):
+    for table in jobs.CUSTOMER_TABLES + (jobs.QUARANTINE,):
+        monkeypatch.setitem(jobs.BRONZE_DDL, table, DDL)
+    monkeypatch.setattr(jobs, "customer_of", lambda table: F.trim("customer_id"))
+    kept = [("b", 1, "2024-01-01"), (None, 2, "2024-01-01"), ("b", 3, "2024-01-02")]
+    lake.publish("load", lake.write("status", batch(spark, (" a", 4, "2024-01-01"), *kept)))
+    written, write = [], Lake.write
+
+    def spy(self, table, rows, gathered=False):
+        written.append((gathered, "Exchange hashpartitioning" in rows._jdf.queryExecution().executedPlan().toString()))
+        return write(self, table, rows, gathered)
+
+    monkeypatch.setattr(Lake, "write", spy)
+    jobs.erase_customers(lake, batch(spark, ("a", 0, "")), broadcast_ids=limit)
+    assert rows_of(lake) == sorted(kept, key=str)
+    assert [gathered for gathered, _ in written] == [not shuffles]
+    assert shuffles or not written[0][1]
+
+
 def test_days_are_published_one_by_one_also_after_a_stop(spark, small, monkeypatch):
     lake, publish, calls = Lake(spark, new_dir(spark, "lake")), Lake.publish, []
 
