@@ -27,9 +27,17 @@ def read_lake(lake: Lake, table: str, version: int | None = None, parts: list[Pa
     return lake.read(table, BRONZE_DDL[table], version, parts)
 
 
-def bronze_rows(spark: SparkSession, root: str, table: TableSpec) -> DataFrame:
-    """The bronze rows of everything delivered for one table."""
-    return services_bronze_from_lines(services_lines(spark, root)) if table is SERVICES else table_bronze(read_raw(spark, root, table), table)
+def bronze_rows(spark: SparkSession, root: str, table: TableSpec, date: str | None = None) -> DataFrame:
+    """The bronze rows of everything delivered for one table, or of one batch date.
+
+    Most services lines of other dates are told by a search in their path, which is much cheaper than reading its date.
+    """
+    if table is SERVICES:
+        lines = services_lines(spark, root)
+        rows = services_bronze_from_lines(lines if date is None else lines.where(F.contains("file_path", F.lit(f"{INGEST_DATE}={date}"))))
+    else:
+        rows = table_bronze(read_raw(spark, root, table), table)
+    return rows if date is None else rows.where(F.col(INGEST_DATE) == date)
 
 
 def new_quarantine_lines(lake: Lake, root: str) -> DataFrame:
@@ -50,7 +58,7 @@ def load_lake(lake: Lake, root: str, tables: tuple[TableSpec, ...] = ALL_TABLES)
 
 def load_date(lake: Lake, root: str, table: TableSpec, date: str, replace: bool = False) -> int:
     """Append one batch date to a table, or ``replace`` what the table holds for it."""
-    after, rows = lake.version(), bronze_rows(lake.spark, root, table).where(F.col(INGEST_DATE) == date)
+    after, rows = lake.version(), bronze_rows(lake.spark, root, table, date)
     old = [p for p in lake.parts(after) if (p.table_name, p.ingest_date) == (table.name, date)] if replace else []
     return lake.publish("replace" if replace else "append", lake.write(table.name, rows), old, after)
 

@@ -112,6 +112,16 @@ def test_erasure_removes_every_trace_and_survives_a_stop(spark, small, monkeypat
     assert sum(r["removed"] for r in jobs.erasure_report(lake, jobs.erase_customers(lake, gone)).collect()) == 0
 
 
+def test_one_services_date_is_searched_in_the_paths(spark):
+    root = new_dir(spark, "landing")
+    line = ";" * (len(SERVICES.columns) - 1)
+    lines = [(f"raw/ingest_date={d}/a.csv", 2, f"{c}{line}") for d, c in (("2024-01-01", "a"), ("2024-01-02", "b"), ("2024-01-011", "c"))]
+    spark.createDataFrame(lines, "file_path string, line_no int, line string").write.parquet(f"{root}/services_raw_lines.parquet")
+    rows = jobs.bronze_rows(spark, root, SERVICES, "2024-01-01")
+    assert [(r["customer_id"], r["ingest_date"]) for r in rows.collect()] == [("a", "2024-01-01")]
+    assert "Contains(file_path" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("limit, shuffles", [(1, False), (0, True)])
 def test_few_erased_customers_shuffle_no_rows(spark, lake, monkeypatch, limit, shuffles):
     for table in jobs.CUSTOMER_TABLES + (jobs.QUARANTINE,):
