@@ -6,12 +6,29 @@ options a bronze job relies on so a caller cannot forget one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
+from pyspark.sql.types import (
+    ByteType,
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from bronzeline.functions.rules import PLAIN_DECIMAL, PLAIN_INTEGER
 from bronzeline.specs import CORRUPT, INGEST_DATE
 
+# Per number type: texts that a cast reads, and the few others that Spark's CSV parser may still take for a number.
+WHOLE = (rf"^{PLAIN_INTEGER}$", r"^[+-]?\p{Nd}+$")
+FRACTION = (rf"^{PLAIN_DECIMAL}$", r'^[^,"]+$')
+NUMBERS = {ByteType: WHOLE, ShortType: WHOLE, IntegerType: WHOLE, LongType: WHOLE, FloatType: FRACTION, DoubleType: FRACTION}
+
 
 def _as_struct(schema: StructType | str) -> StructType:
     if isinstance(schema, StructType):
@@ -19,6 +36,13 @@ def _as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema)
 
 
+def _number(text: Column, kind: DataType) -> Column:
+    """The number that Spark's CSV parser reads from a field's text, else NULL."""
+    plain, possible = NUMBERS[type(kind)]
+    parsed = F.from_csv(text, f"v {kind.simpleString()}")["v"]
+    return F.coalesce(F.when(text.rlike(plain), text.try_cast(kind)), F.when(text.rlike(possible), parsed))
+
+
 def csv_scan_typed(spark: SparkSession, path: str | list[str], schema: StructType | str,
                    sep: str = ";", check_header: bool = False) -> DataFrame:
     """Read delimited text with a header against a fixed schema.
@@ -26,9 +50,19 @@ def csv_scan_typed(spark: SparkSession, path: str | list[str], schema: StructTyp
     Fields bind by position; the header is skipped.  With ``check_header`` the
     header names must equal the schema's names, otherwise the read fails.
     Empty fields become NULL.
+
+    Without ``check_header`` a field that is no number of its type becomes NULL.  Numbers are then read as text and
+    converted afterwards, because the parser raises an exception for each field it can't convert, and in files
+    with decimal commas that takes longer than all the rest.
     """
-    return spark.read.csv(path, schema=_as_struct(schema), sep=sep, header=True,
-                          enforceSchema=not check_header, mode="FAILFAST" if check_header else "PERMISSIVE")
+    struct = _as_struct(schema)
+    if check_header:
+        return spark.read.csv(path, schema=struct, sep=sep, header=True, enforceSchema=False, mode="FAILFAST")
+    numbers = {} if spark.conf.get("spark.sql.columnNameOfCorruptRecord") in struct.fieldNames() else \
+        {f.name: f.dataType for f in struct if type(f.dataType) in NUMBERS}
+    text = StructType([StructField(f.name, StringType()) if f.name in numbers else f for f in struct])
+    df = spark.read.csv(path, schema=text, sep=sep, header=True, mode="PERMISSIVE")
+    return df.withColumns({c: _number(F.col(f"`{c}`"), kind) for c, kind in numbers.items()}) if numbers else df
 
 
 def csv_scan_permissive(spark: SparkSession, path: str | list[str], schema: StructType | str,

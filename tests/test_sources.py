@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from bronzeline.sources import csv as readers
 from bronzeline.specs import BOM, CORRUPT
@@ -25,6 +25,20 @@ def test_typed_scan_binds_by_position(spark, tmp_path):
     assert [tuple(r) for r in rows] == [(1, "Ann", "01026"), (2, "Bo;b", None)]
 
 
+def test_typed_scan_reads_numbers_as_the_parser_does(spark, tmp_path):
+    # Odd numbers made up for the test.
+    values = ["7", "+7", "-07", " 7", "7 ", "31.0", "2147483648", "\u0663", "12,5", "12.5", "12.", ".5", "1e3", "5d", " 2.5 ", "1 000", "NaN",
+              "nan", "Inf", "inf", "-Inf", "Infinity", "0x1p3", "", '""', '"7"', '"\\"7\\""', '"7;5"', "x", "7\u2028"]
+    f = _write(tmp_path / "n.csv", "name;i;d\n" + "".join(f"{n};{v};{v}\n" for n, v in enumerate(values)) + "short;7\n")
+    schema = StructType([StructField("name", StringType()), StructField("i", IntegerType()), StructField("d", DoubleType())])
+    read = readers.csv_scan_typed(spark, f, schema)
+    expected = spark.read.csv(f, schema=schema, sep=";", header=True)
+    assert read.schema == expected.schema
+    assert [str(r) for r in read.collect()] == [str(r) for r in expected.collect()]
+    # The parser itself converts nothing, since each text that is no number would cost it an exception.
+    assert "ReadSchema: struct<name:string,i:string,d:string>" in read._jdf.queryExecution().toString()
+
+
 def test_typed_scan_checks_header_on_request(spark, tmp_path):
     f = _write(tmp_path / "b.csv", "zip;name;k\n01026;Ann;1\n")
     assert readers.csv_scan_typed(spark, f, SCHEMA).count() == 1
