@@ -31,6 +31,8 @@ from bronzeline.sources.landing import services_lines
 CATEGORICAL = ["contract", "internet_type"]
 NUMERIC = ["tenure_in_months", "monthly_charge", "age", "mean_satisfaction"]
 HELD_OUT_SUFFIX = r"[A-E]$"
+# Fitting runs some three hundred short stages, whose time goes to starting tasks when these hold few customers.
+CUSTOMERS_PER_TASK = 250_000
 
 
 def churn_features(spark: SparkSession, root: str) -> DataFrame:
@@ -71,6 +73,13 @@ def _prepare(feats: DataFrame) -> DataFrame:
     return out
 
 
+def training_rows(data: DataFrame) -> DataFrame:
+    """Label and features of all customers outside the test split, in as few tasks as their number allows."""
+    tasks = max(data.sparkSession.sparkContext.defaultParallelism, -(-data.count() // CUSTOMERS_PER_TASK))
+    used = ["label", *CATEGORICAL, *[f"{c}_{kind}" for c in NUMERIC for kind in ("d", "missing")]]
+    return data.where(~F.col("in_test")).select(*used).coalesce(tasks)
+
+
 def churn_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Train on customers outside the test split and give every labelled customer a churn probability.
 
@@ -80,7 +89,9 @@ def churn_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """
     shared_root(spark)
     data = _prepare(churn_features(spark, root)).checkpoint()
-    model = churn_pipeline().fit(data.where(~F.col("in_test")))
+    training = training_rows(data).persist()
+    model = churn_pipeline().fit(training)
+    training.unpersist()
     scored = model.transform(data)
     return scored.select("customer_id", "churned", "in_test",
                          vector_to_array("probability")[1].alias("churn_probability"))

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from bronzeline.plans import model
 from bronzeline.plans.analytics import monthly_charge_quantiles
 from bronzeline.plans.current import services_current_by_quarter
 from bronzeline.plans.landing import approx_distinct_customers_by_date, landing_records
@@ -64,3 +65,13 @@ def test_churn_model_scores_every_customer_and_ranks_held_out_ones(spark, medium
     assert all(r["in_test"] == (r["customer_id"][-1:] in "ABCDE" and r["customer_id"] != "") for r in rows
                if r["customer_id"] == r["customer_id"].strip())
     assert held_out_auc(scores) >= 0.72
+
+
+def test_churn_model_learns_from_all_other_customers_in_few_tasks(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    features = spark.range(0, 300, 1, 20 * tasks).select(
+        (F.col("id") % 3 == 0).alias("in_test"), (F.col("id") % 2 == 0).alias("churned"),
+        *[F.lit("a").alias(c) for c in model.CATEGORICAL], *[F.col("id").alias(c) for c in model.NUMERIC])
+    training = model.training_rows(model._prepare(features))
+    assert training.rdd.getNumPartitions() <= tasks
+    assert sorted(r["age_d"] for r in training.collect()) == [n for n in range(300) if n % 3]
