Charges consistency: carry three fields of each line, and parse lines once

Symptom: charges_consistency used far more CPU than reading and grouping the services lines needs.
Evidence: Spark moved its filter below the parsing of the current lines, and wrote the parser into it once for each use of a charge or tenure. On sf0.1, 22 of 28 task seconds were spent after the shuffle.
Fix: The aggregate that finds each customer's current row carries the three fields that are compared, not the whole line, so nothing is parsed after it.
Effect: at 1 GB of input CPU 1310 -> 428 s, shuffle 1.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 6864 -> 1902 s, shuffle 11.93 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 5.26 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 772 -> 570 MB; with hot keys, at 1 GB of input CPU 1238 -> 458 s, shuffle 1.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -202,7 +202,7 @@ def contract_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def charges_consistency(spark: SparkSession, root: str, low: float = 0.8, high: float = 1.25) -> DataFrame:
     """Current services rows whose total charges stray from monthly charge times tenure."""
-    svc = services_current_by_quarter(spark, root)
+    svc = services_current_by_quarter(spark, root, fields=["tenure_in_months", "monthly_charge", "total_charges"])
     expected = F.col("monthly_charge") * F.col("tenure_in_months")
     rows = svc.where(F.col("monthly_charge").isNotNull() & F.col("tenure_in_months").isNotNull()
                      & F.col("total_charges").isNotNull() & (expected > 0))

@@ -8,6 +8,8 @@ Histories then order the few versions of one key with a window.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,35 +41,42 @@ def services_with_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def newest_services_lines(lines: DataFrame, counted: str | None = None, keys: list[tuple[str, F.Column]] | None = None,
-                          first: list[F.Column] | None = None) -> DataFrame:
+                          first: list[F.Column] | None = None, fields: list[str] | None = None) -> DataFrame:
     """The newest line per (trimmed customer id, trimmed upper-cased quarter) among well-formed ones of valid dates with an id.
 
     The greatest ingest_date wins; ties go to the greatest source file_path, then line_no.  ``counted`` names a column
     for the number of such lines of the key.  Other ``keys`` may be given, and values that count before the date (``first``).
+    Where a few ``fields`` of the record are enough, their texts are carried in place of the line.
     """
     keys = keys or status_keys()
     return latest_by_key(
         split_services(lines).where("date_valid"), keys=keys, order=[*(first or []), INGEST_DATE, *LINEAGE],
-        columns=[*[k for k, _ in keys], INGEST_DATE, *LINEAGE, "line"],
+        columns=[*[k for k, _ in keys], INGEST_DATE, *LINEAGE, *(["line"] if fields is None else fields)],
         only=(F.col("field_count") == SERVICES_FIELDS) & rules.non_empty_id("customer_id"), counted=counted)
 
 
 def cleaned_services(newest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The bronze values of :func:`newest_services_lines` with their normalised keys, ``ingest_date`` and ``keep``."""
-    fields = newest.select(INGEST_DATE, *keep, services_fields().alias("f")).select("f.*", INGEST_DATE, *keep)
-    return clean_by_spec(fields, SERVICES, keep=keep).withColumns(dict(status_keys()))
+    """The bronze values of :func:`newest_services_lines` with their normalised keys, ``ingest_date`` and ``keep``.
+
+    Without their lines, they are those of the fields that ``newest`` holds.
+    """
+    if "line" in newest.columns:
+        newest, table = newest.select(INGEST_DATE, *keep, services_fields().alias("f")).select("f.*", INGEST_DATE, *keep), SERVICES
+    else:
+        table = replace(SERVICES, columns=tuple(c for c in SERVICES.columns if c.bronze in newest.columns))
+    return clean_by_spec(newest, table, keep=keep).withColumns(dict(status_keys()))
 
 
-def current_services(lines: DataFrame, lineage: bool = False) -> DataFrame:
+def current_services(lines: DataFrame, lineage: bool = False, fields: list[str] | None = None) -> DataFrame:
     """The newest services row per customer and quarter, with its file_path and line_no if ``lineage``.
 
-    Lines compete as text, and only winners are cleaned.
+    Lines compete as text, and only winners are cleaned.  With ``fields``, rows have only their keys, these columns and ``ingest_date``.
     """
-    return cleaned_services(newest_services_lines(lines), keep=LINEAGE if lineage else ())
+    return cleaned_services(newest_services_lines(lines, fields=fields), keep=LINEAGE if lineage else ())
 
 
-def services_current_by_quarter(spark: SparkSession, root: str) -> DataFrame:
-    return current_services(services_lines(spark, root))
+def services_current_by_quarter(spark: SparkSession, root: str, fields: list[str] | None = None) -> DataFrame:
+    return current_services(services_lines(spark, root), fields=fields)
 
 
 def latest_services(lines: DataFrame) -> DataFrame:
