@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bronzeline.operators.latest import latest_by_key
-from bronzeline.sinks.snapshots import complete_versions, read_latest, write_snapshot
+from bronzeline.sinks.snapshots import complete_versions, partition_folders, read_latest, write_snapshot
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -73,7 +73,7 @@ def upsert_by_key(spark: SparkSession, table: str, incoming: DataFrame, keys: li
         # Rows are gathered by bucket, and a large bucket is written by several tasks.
         rows = rows.withColumn(BUCKET, bucket_of(keys, buckets)).hint("rebalance", BUCKET)
     rows.write.partitionBy(BUCKET).parquet(f"{table}/{folder}")
-    written = [r[0] for r in spark.read.schema(f"{BUCKET} int").parquet(f"{table}/{folder}").distinct().collect()]
+    written = map(int, partition_folders(spark, f"{table}/{folder}"))
     now = {r["bucket"]: r["folder"] for r in manifest} | dict.fromkeys(written, folder) | {None: None}
     write_snapshot(spark.createDataFrame([(b, f, buckets, schema) for b, f in now.items()], MANIFEST).coalesce(1),
                    f"{table}/_manifest", version=batch)

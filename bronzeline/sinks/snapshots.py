@@ -9,6 +9,8 @@ same micro-batch idempotent.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,6 +25,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def partition_folders(spark: SparkSession, path: str) -> dict:
+    """The folders that a partitioned write has left in ``path``, by their column's value; None stands for NULL."""
+    fs, root, _ = _fs(spark, path)
+    named = [(st.getPath().getName().partition("="), st.getPath()) for st in fs.listStatus(root)]
+    return {None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value): folder for (_, equals, value), folder in named if equals}
+
+
 def complete_versions(spark: SparkSession, table_path: str) -> list[int]:
     fs, root, jvm = _fs(spark, table_path)
     if not fs.exists(root):

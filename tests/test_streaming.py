@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from bronzeline.plans.bronze import SERVICES_BRONZE_DDL
@@ -98,3 +99,13 @@ def test_a_replayed_batch_adds_nothing(spark):
     for batch in (0, 1, 1, 0):
         upsert_by_key(spark, table, rows, ["k"], ["v"], ["k", "v", "n"], reduced=True, summed="n", batch=batch)
     assert [tuple(r) for r in read_keyed(spark, table, ["k", "v", "n"]).collect()] == [("a", 1, 4)]
+
+
+def test_an_upsert_never_reads_back_what_it_has_just_written(spark, monkeypatch):
+    table, read, parquet = new_dir(spark, "read-back-test"), [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **o: read.extend(paths) or parquet(self, *paths, **o))
+    columns = "k string, v int"
+    for rows in ([], [("a", 1), (None, 2), ("", 3)], [(None, 1), ("", 4), ("a", 1)], []):
+        upsert_by_key(spark, table, spark.createDataFrame(rows, columns), ["k"], ["v"], ["k", "v"])
+        assert not [p for p in read if p.rpartition("/")[2].startswith("data-")]
+    assert {tuple(r) for r in read_keyed(spark, table, ["k", "v"]).collect()} == {("a", 1), (None, 2), ("", 4)}
