@@ -18,16 +18,19 @@ import uuid
 from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bronzeline.sinks.snapshots import path_exists
+from bronzeline.sinks.snapshots import partition_folders, path_exists
+from bronzeline.sinks.writes import date_counts
 from bronzeline.specs import INGEST_DATE
 
 COMMIT = "commit"
 LOG = (f"version int, change string, live boolean, table_name string, {INGEST_DATE} string, {COMMIT} string, "
        "rows bigint, files bigint, bytes bigint, oldest int")
+# Room for 27 years of dates in one write.
+COUNTED_DATES = 10_000
 
 
 class VersionTaken(RuntimeError):
@@ -104,14 +107,21 @@ class Lake:
         """Write ``rows`` where no reader looks yet and return their parts, to be published.
 
         Unless they are ``gathered`` already, rows are brought together by date, a large date in several tasks.
+        They are counted by date while they are written.  Only if there are more dates than that count has room for are
+        they read again.
         """
         commit = f"c{uuid.uuid4().hex[:16]}"
         path = self.written[commit] = f"{self.root}/{table}/{COMMIT}={commit}"
-        (rows if gathered else rows.hint("rebalance", INGEST_DATE)).write.partitionBy(INGEST_DATE).parquet(path)
-        files = (self.spark.read.schema(f"{INGEST_DATE} string").parquet(path)
-                 .groupBy(INGEST_DATE, "_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("rows")))
-        sizes = files.groupBy(INGEST_DATE).agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
-        return [Part(table, commit=commit, **r.asDict()) for r in sizes.collect()]
+        seen = Observation(commit)
+        (rows if gathered else rows.hint("rebalance", INGEST_DATE)).observe(
+            seen, date_counts(INGEST_DATE, range(COUNTED_DATES)).alias("dates")).write.partitionBy(INGEST_DATE).parquet(path)
+        folders = partition_folders(self.spark, path)
+        counts = {r["item"] or None: r["count"] for r in seen.get["dates"] or ()}
+        if counts.keys() != folders.keys():
+            counts = dict(self.spark.read.schema(f"{INGEST_DATE} string").parquet(path).groupBy(INGEST_DATE).count().collect())
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        sizes = {date: folder.getFileSystem(conf).getContentSummary(folder) for date, folder in folders.items()}
+        return [Part(table, date, commit, counts[date], of.getFileCount(), of.getLength()) for date, of in sizes.items()]
 
     def publish(self, change: str, added: list[Part], removed: list[Part] = (), after: int | None = None) -> int:
         """Make one change visible and return its version: the one ``after`` the version that the change was made from."""

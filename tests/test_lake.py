@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from bronzeline.plans import lake as jobs
 from bronzeline.plans.current import status_current_by_quarter
 from bronzeline.session import new_dir
+from bronzeline.sinks import lake as lake_tables
 from bronzeline.sinks.lake import Lake, VersionEnded, VersionTaken
 from bronzeline.specs import ALL_TABLES, SERVICES
 
@@ -43,6 +46,20 @@ def test_written_rows_show_only_once_published(spark, lake):
     assert rows_of(lake, version=1) == [one, two]
 
 
+@pytest.mark.parametrize("room", [10_000, 0])
+def test_written_rows_are_counted_without_reading_them(spark, lake, monkeypatch, room):
+    monkeypatch.setattr(lake_tables, "COUNTED_DATES", room)
+    read, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **o: read.extend(paths) or parquet(self, *paths, **o))
+    dates = {"2024-01-01": 2, "2024-13-01": 1, "9:30 50%": 3, None: 2, "caf\u00e9": 1} | {f"2024-02-{d}": 1 for d in range(10, 25)}
+    parts = lake.write("status", batch(spark, *[(None, i, d) for d, n in dates.items() for i in range(n)]).repartition(2), gathered=True)
+    assert {p.ingest_date: p.rows for p in parts} == dates
+    assert bool(read) == (room == 0)
+    files = [f for f in Path(lake.root).rglob("*.parquet") if f.is_file()]
+    assert (sum(p.files for p in parts), sum(p.bytes for p in parts)) == (len(files), sum(f.stat().st_size for f in files))
+    assert lake.write("status", batch(spark)) == []
+
+
 def test_second_writer_from_the_same_version_fails(spark, lake):
     lake.publish("load", lake.write("status", batch(spark, ("a", 1, "2024-01-01"))), after=0)
     with pytest.raises(VersionTaken):
